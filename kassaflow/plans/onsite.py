@@ -370,7 +370,7 @@ def onsite_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(parse_lines(inputs.raw))
 
 
-def _patched(spark: SparkSession, data_dir: str) -> tuple[OnsiteInputs, DataFrame]:
+def patched_lines(spark: SparkSession, data_dir: str) -> tuple[OnsiteInputs, DataFrame]:
     """Inputs and the rule-patched lines, staged once since every later step reads them more than once."""
     inputs = read_onsite_inputs(spark, data_dir)
     return inputs, stage(patch_lines(clean_lines(inputs)), "onsite-patched")
@@ -378,7 +378,7 @@ def _patched(spark: SparkSession, data_dir: str) -> tuple[OnsiteInputs, DataFram
 
 def rule_patch_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines after the dated store rules (amount, unit price, department, location)."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     return patched.select(
         "source_file", "line_no", "amount", "unit_price", "department", "location_ns", "operating_department"
     )
@@ -386,44 +386,44 @@ def rule_patch_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onsite_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot be invoiced and which attributes they miss."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     return reject_lines(patched)
 
 
 def split_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report file, the distinct months of split-customer lines in order of appearance."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     return month_split(patched).drop("_second_key")
 
 
 def onsite_invoice_lines(spark: SparkSession, data_dir: str, last_id: int = LAST_ID) -> DataFrame:
     """Kept on-site lines with segment, position and invoice number."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     return numbered_lines(patched, last_id).select(*INVOICE_LINE_COLUMNS)
 
 
 def onsite_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total invoiced amount ex VAT and line count per report file."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     return file_totals(numbered_lines(patched))
 
 
 def onsite_week_text(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Week text of each kept line, half-week texts for split weeks across a month end."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     return week_texts(numbered_lines(patched), as_of).select("source_file", "line_no", "invoice_text")
 
 
 def onsite_due_dates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Invoice and due dates of each kept line."""
-    inputs, patched = _patched(spark, data_dir)
+    inputs, patched = patched_lines(spark, data_dir)
     dated = due_dates(week_texts(numbered_lines(patched), as_of), inputs.customers, as_of)
     return dated.select("source_file", "line_no", "terms", "invoice_date", "due_date")
 
 
 def onsite_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery address fields of each kept line by store name."""
-    inputs, patched = _patched(spark, data_dir)
+    inputs, patched = patched_lines(spark, data_dir)
     kept = numbered_lines(patched).select("source_file", "line_no", "store")
     return delivery_addresses(kept, inputs.stores).select(
         "source_file", "line_no", "chain_location_name_id", "delivery_address", "delivery_post_code", "delivery_city"
@@ -432,7 +432,7 @@ def onsite_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_text_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounting text of quantity, amount, unit price and sale date of each kept line."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     return text_fields(numbered_lines(patched)).select(
         "source_file", "line_no", "quantity_text", "amount_text", "unit_price_text", "sale_date_text"
     )
@@ -508,7 +508,7 @@ def id_name_translate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_sorted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger locations that received invoice lines, numbered in code-point order."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     names = numbered_lines(patched).select("location_ns").where(F.col("location_ns").isNotNull()).distinct()
     # One row per ledger location (a master-sheet value), so one ordered window is small.
     from pyspark.sql import Window
@@ -518,7 +518,7 @@ def distinct_sorted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_row_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice number, the sale date of its last line in date order (null if any line is undated)."""
-    _, patched = _patched(spark, data_dir)
+    _, patched = patched_lines(spark, data_dir)
     kept = numbered_lines(patched)
     order = F.struct(F.col("sale_date").isNull(), F.col("sale_date"), F.col("source_file"), F.col("line_no"))
     return kept.groupBy("external_id").agg(F.max_by("sale_date", order).alias("last_date"))
