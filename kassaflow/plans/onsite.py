@@ -364,6 +364,21 @@ def onsite_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_onsite_inputs(spark, data_dir)).select(*CLEAN_COLUMNS)
 
 
+def locale_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and quantity of every report line read as numbers, with a flag for unreadable text."""
+    raw = read_lines(spark, data_dir, "store_sales_raw", ["source_file", "line_no", "myynti_sis_alv", "myynti_yks"])
+    gross = locale_number("myynti_sis_alv")
+    quantity = locale_number("myynti_yks")
+    bad = is_bad_number("myynti_sis_alv", gross) | is_bad_number("myynti_yks", quantity)
+    return raw.select("source_file", "line_no", gross.alias("gross"), quantity.alias("quantity"), bad.alias("bad"))
+
+
+def mixed_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale date of every report line read from its mixed-format text, day first."""
+    raw = read_lines(spark, data_dir, "store_sales_raw", ["source_file", "line_no", "pvm"])
+    return raw.select("source_file", "line_no", report_date("pvm").alias("sale_date"))
+
+
 def onsite_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-site lines whose amount or quantity does not read as a number."""
     inputs = read_onsite_inputs(spark, data_dir)
@@ -376,6 +391,12 @@ def patched_lines(spark: SparkSession, data_dir: str) -> tuple[OnsiteInputs, Dat
     return inputs, stage(patch_lines(clean_lines(inputs)), "onsite-patched")
 
 
+def kept_lines(spark: SparkSession, data_dir: str, last_id: int = LAST_ID) -> tuple[OnsiteInputs, DataFrame]:
+    """Inputs and the numbered kept lines, staged once for the texts, dates, totals and reports."""
+    inputs, patched = patched_lines(spark, data_dir)
+    return inputs, stage(numbered_lines(patched, last_id), "onsite-kept")
+
+
 def rule_patch_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines after the dated store rules (amount, unit price, department, location)."""
     _, patched = patched_lines(spark, data_dir)
@@ -398,33 +419,33 @@ def split_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onsite_invoice_lines(spark: SparkSession, data_dir: str, last_id: int = LAST_ID) -> DataFrame:
     """Kept on-site lines with segment, position and invoice number."""
-    _, patched = patched_lines(spark, data_dir)
-    return numbered_lines(patched, last_id).select(*INVOICE_LINE_COLUMNS)
+    _, kept = kept_lines(spark, data_dir, last_id)
+    return kept.select(*INVOICE_LINE_COLUMNS)
 
 
 def onsite_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total invoiced amount ex VAT and line count per report file."""
-    _, patched = patched_lines(spark, data_dir)
-    return file_totals(numbered_lines(patched))
+    _, kept = kept_lines(spark, data_dir)
+    return file_totals(kept)
 
 
 def onsite_week_text(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Week text of each kept line, half-week texts for split weeks across a month end."""
-    _, patched = patched_lines(spark, data_dir)
-    return week_texts(numbered_lines(patched), as_of).select("source_file", "line_no", "invoice_text")
+    _, kept = kept_lines(spark, data_dir)
+    return week_texts(kept, as_of).select("source_file", "line_no", "invoice_text")
 
 
 def onsite_due_dates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Invoice and due dates of each kept line."""
-    inputs, patched = patched_lines(spark, data_dir)
-    dated = due_dates(week_texts(numbered_lines(patched), as_of), inputs.customers, as_of)
+    inputs, kept = kept_lines(spark, data_dir)
+    dated = due_dates(week_texts(kept, as_of), inputs.customers, as_of)
     return dated.select("source_file", "line_no", "terms", "invoice_date", "due_date")
 
 
 def onsite_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery address fields of each kept line by store name."""
-    inputs, patched = patched_lines(spark, data_dir)
-    kept = numbered_lines(patched).select("source_file", "line_no", "store")
+    inputs, kept = kept_lines(spark, data_dir)
+    kept = kept.select("source_file", "line_no", "store")
     return delivery_addresses(kept, inputs.stores).select(
         "source_file", "line_no", "chain_location_name_id", "delivery_address", "delivery_post_code", "delivery_city"
     )
@@ -432,8 +453,8 @@ def onsite_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_text_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounting text of quantity, amount, unit price and sale date of each kept line."""
-    _, patched = patched_lines(spark, data_dir)
-    return text_fields(numbered_lines(patched)).select(
+    _, kept = kept_lines(spark, data_dir)
+    return text_fields(kept).select(
         "source_file", "line_no", "quantity_text", "amount_text", "unit_price_text", "sale_date_text"
     )
 
@@ -508,8 +529,8 @@ def id_name_translate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_sorted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger locations that received invoice lines, numbered in code-point order."""
-    _, patched = patched_lines(spark, data_dir)
-    names = numbered_lines(patched).select("location_ns").where(F.col("location_ns").isNotNull()).distinct()
+    _, kept = kept_lines(spark, data_dir)
+    names = kept.select("location_ns").where(F.col("location_ns").isNotNull()).distinct()
     # One row per ledger location (a master-sheet value), so one ordered window is small.
     from pyspark.sql import Window
 
@@ -518,8 +539,7 @@ def distinct_sorted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_row_per_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice number, the sale date of its last line in date order (null if any line is undated)."""
-    _, patched = patched_lines(spark, data_dir)
-    kept = numbered_lines(patched)
+    _, kept = kept_lines(spark, data_dir)
     order = F.struct(F.col("sale_date").isNull(), F.col("sale_date"), F.col("source_file"), F.col("line_no"))
     return kept.groupBy("external_id").agg(F.max_by("sale_date", order).alias("last_date"))
 
@@ -535,3 +555,43 @@ def first_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete, distinct (location_ns, internal_id) pairs of the store sheet."""
     return complete_pairs(read_table(spark, data_dir, "store_master"), "location_ns", "internal_id")
+
+
+SETTLEMENT_COLUMNS = [
+    "external_id", "source_file", "line_no", "ean", "product_name", "sales_unit", "sale_date_text", "store",
+    "quantity_text", "operating_department", "customer_code_name", "tax_code_id", "location_ns", "po_number",
+    "invoice_message", "sales_item_id", "item_category", "department", "item_class", "amount_text",
+    "unit_price_text", "position", "year", "terms", "invoice_date", "due_date", "invoice_text",
+    "chain_location_name_id", "delivery_address", "delivery_post_code", "delivery_city",
+]
+
+
+def settle_onsite_run(
+    spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date = AS_OF_DATE, last_id: int = LAST_ID
+) -> DataFrame:
+    """The whole on-site job: invoice lines, rejects, quarantine and totals written under ``out_dir``.
+
+    Invoice lines go to one semicolon CSV per report file
+    (``out_dir/invoice_lines/source_file=<name>``), rejects and unreadable
+    lines beside them, and the per-file totals to ``out_dir/totals``.
+    Returns the written invoice lines.
+    """
+    from kassaflow.sinks.csv import write_csv_per_file, write_semicolon_csv
+
+    inputs, patched = patched_lines(spark, data_dir)
+    kept = stage(numbered_lines(patched, last_id), "onsite-kept")
+    lines = delivery_addresses(due_dates(week_texts(kept, as_of), inputs.customers, as_of), inputs.stores)
+    lines = text_fields(lines).withColumn("year", F.year("invoice_date"))
+    lines = stage(lines.select(*SETTLEMENT_COLUMNS), "onsite-invoice-lines")
+    write_csv_per_file(lines, f"{out_dir}/invoice_lines", "source_file", ["external_id", "position", "line_no"])
+    write_semicolon_csv(reject_lines(patched), f"{out_dir}/rejects", ["source_file", "line_no"])
+    write_semicolon_csv(quarantine_lines(parse_lines(inputs.raw)), f"{out_dir}/unreadable", ["source_file", "line_no"])
+    write_semicolon_csv(file_totals(kept), f"{out_dir}/totals", ["source_file"])
+    return lines
+
+
+def onsite_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole on-site job; its files go to a fresh folder under the checkpoint folder."""
+    from kassaflow.session import new_work_dir
+
+    return settle_onsite_run(spark, data_dir, new_work_dir(spark, "onsite-invoices"))

@@ -8,6 +8,7 @@ temporary folder would break as soon as a task runs on another host.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,16 @@ def local_session(app_name: str = "kassaflow", cores: int = 8, shuffle_partition
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises when the session names none: the jobs must not fall back to a
-    folder that only one machine can see.
+    A local-mode session runs every task on one machine, so when it names no
+    folder a fresh temporary folder is set for it.  On a cluster the setting
+    is required: the jobs must not fall back to a folder that only one
+    machine can see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="kassaflow-"))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
