@@ -167,31 +167,37 @@ def _first_seen_key() -> Column:
     )
 
 
-def month_split(patched: DataFrame) -> DataFrame:
-    """Per report file: distinct months of split-customer lines and their order of appearance.
+def split_month_stats(patched: DataFrame) -> DataFrame:
+    """Per report file with split-customer lines: month count and first / second month seen.
 
-    Columns: source_file, month_count, first_month, second_month (both null
-    unless exactly two months), and ``_second_key`` (the second month with 0
-    for a missing date) used to pick segment-1 lines.
+    ``_second_key`` is the second month with 0 standing for a missing date,
+    used to pick the segment-1 lines.
     """
-    files = patched.select("source_file").distinct()
     split = patched.where(F.col("split_month") == F.lit(True))
     months = split.groupBy("source_file", F.month("sale_date").alias("m")).agg(
         F.min(_first_seen_key()).alias("first_seen")
     )
-    per_file = months.groupBy("source_file").agg(
+    return months.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("month_count"),
         F.min_by("m", "first_seen").alias("_m1"),
-        F.max_by(F.coalesce(F.col("m"), F.lit(0)), "first_seen").alias("_second_key"),
         F.max_by("m", "first_seen").alias("_m2"),
+        F.max_by(F.coalesce(F.col("m"), F.lit(0)), "first_seen").alias("_second_key"),
     )
+
+
+def month_split(patched: DataFrame) -> DataFrame:
+    """Per report file: distinct months of split-customer lines and their order of appearance.
+
+    Columns: source_file, month_count (0 without split lines), first_month,
+    second_month (both null unless exactly two months).
+    """
+    files = patched.select("source_file").distinct()
     two = F.col("month_count") == 2
-    return files.join(per_file, "source_file", "left").select(
+    return files.join(split_month_stats(patched), "source_file", "left").select(
         "source_file",
         F.coalesce(F.col("month_count"), F.lit(0)).cast("bigint").alias("month_count"),
         F.when(two, F.col("_m1")).cast("int").alias("first_month"),
         F.when(two, F.col("_m2")).cast("int").alias("second_month"),
-        F.when(two, F.col("_second_key")).alias("_second_key"),
     )
 
 
@@ -214,7 +220,8 @@ def numbered_lines(patched: DataFrame, last_id: int = LAST_ID) -> DataFrame:
     gap.  Each maximal run of equal store inside a file, read by (segment,
     store), gets the next invoice number; files are taken by arrival time.
     """
-    split = month_split(patched).select("source_file", "_second_key")
+    stats = split_month_stats(patched)
+    split = stats.select("source_file", F.when(F.col("month_count") == 2, F.col("_second_key")).alias("_second_key"))
     with_segment = patched.join(split, "source_file", "left").withColumn(
         "segment",
         F.when(
@@ -414,7 +421,7 @@ def onsite_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report file, the distinct months of split-customer lines in order of appearance."""
     _, patched = patched_lines(spark, data_dir)
-    return month_split(patched).drop("_second_key")
+    return month_split(patched)
 
 
 def onsite_invoice_lines(spark: SparkSession, data_dir: str, last_id: int = LAST_ID) -> DataFrame:
