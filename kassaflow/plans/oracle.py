@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Expected-result SQL for queries whose result plain SQL can state.
 
 Each ``sql/<query>.sql`` file computes the query's result over the extract
 tables registered as views under their table names (DuckDB dialect).  The

@@ -42,7 +42,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_names(spark: SparkSession, path: str, skip_lines: int, sep: str) -> list[str]:
-    """Column names from the header line of the first file (one line reaches the driver)."""
+    """Column names from the header line of the first file (one line reaches the Spark driver)."""
     header = (
         numbered_lines(spark, path)
         .where(F.col("_line") == skip_lines + 1)

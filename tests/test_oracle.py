@@ -1,4 +1,4 @@
-"""Queries against their reference SQL (DuckDB) on the sample and odd tables."""
+"""Queries against their expected-result SQL (DuckDB) on the sample and odd tables."""
 
 import os
 
