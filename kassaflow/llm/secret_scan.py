@@ -126,6 +126,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     return docs.select(*keep, F.col(text_col).alias("_text")).mapInPandas(scan, schema)
 
 
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with every credential in ``text`` replaced, and ``n_chars`` counted anew where there is such a column."""
+    others = tuple(c for c in docs.columns if c != "text")
+    clean = find_secrets(docs, "text", others, masked=True).withColumnRenamed("masked", "text")
+    if "n_chars" in others:
+        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return clean.select(*docs.columns)
+
+
 def mask(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
     """The text with every span, or run of overlapping spans, replaced by ``[secret]``."""
     if not spans:

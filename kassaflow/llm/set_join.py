@@ -72,7 +72,7 @@ def shingle_ranks(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, n, digest, prefix): size and digest of each text's set, and its rarest shingles."""
+    """(id, mark, n, digest, prefix): size and digest of each text's set, and its rarest shingles."""
     ranks = shingle_ranks(docs, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +85,10 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keep = len(s) + percent * len(s) // -100 + 1 if len(s) else 0
                 prefix.append((np.partition(ordered, keep - 1)[:keep] if keep else ordered).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
-                names=["id", "n", "digest", "prefix"])
+                [batch.column("id"), batch.column("mark"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
+                names=["id", "mark", "n", "digest", "prefix"])
 
-    return docs.mapInArrow(run, "id long, n long, digest binary, prefix array<long>")
+    return docs.mapInArrow(run, "id long, mark long, n long, digest binary, prefix array<long>")
 
 
 def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size: int, percent: int) -> DataFrame:
@@ -128,8 +128,8 @@ def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size:
 
 
 def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id) per row; texts link when they share ``percent`` of their shingles of ``size`` words."""
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    """(id, n_shingles, component_id, text_mark) per row, the last a hash of the text; texts link when they share ``percent`` of their shingles of ``size`` words."""
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
     sets = stage(prefixes(docs, size, percent), "sets")
     nodes = sets.where("n > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -137,7 +137,7 @@ def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id",
     rare = nodes.select("id", "n", "copies", F.explode("prefix").alias("t"))
     leader = rare.groupBy("t").agg(F.count(F.lit(1)).alias("c"), F.min(F.struct(-F.col("copies"), "id", "n")).alias("leader")).where("c > 1")
     postings = stage(rare.join(leader, "t").select("t", "id", "n", F.col("leader.id").alias("leader"), F.col("leader.n").alias("m")), "postings")
-    texts = stage(docs.join(postings.select("id").distinct(), "id", "left_semi"), "texts")
+    texts = stage(docs.drop("mark").join(postings.select("id").distinct(), "id", "left_semi"), "texts")
 
     near = postings.where(f"id != leader and 100 * least(n, m) >= {percent} * greatest(n, m)").select("id", "leader").distinct()
     near = near.select(F.col("leader").alias("g"), "id", F.col("id").alias("label"))
@@ -161,10 +161,18 @@ def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id",
 
     parts = connected(links.union(more)).withColumnRenamed("node", "first")
     named = nodes.select("digest", F.col("id").alias("first")).join(parts, "first", "left")
-    return sets.select("id", "n", "digest").join(named, "digest", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))
+    return sets.select("id", "mark", "n", "digest").join(named, "digest", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"), F.col("mark").alias("text_mark"))
+
+
+def without_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component, that of the smallest ``doc_id``, and of each repeated row."""
+    columns = docs.columns
+    copies = link_texts(docs, size, percent).where("doc_id != component_id").select("doc_id", "text_mark").distinct()
+    docs = docs.withColumn("text_mark", F.xxhash64("text"))
+    return docs.join(copies, ["doc_id", "text_mark"], "left_anti").dropDuplicates(["doc_id", "text_mark"]).select(*columns)
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of every document among those that share 85 % of their four-word shingles."""
-    return link_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), 4, 85)
+    return link_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), 4, 85).drop("text_mark")
