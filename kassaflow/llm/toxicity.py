@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kassaflow.llm import gated_network as net
 from kassaflow.llm.words import hash_texts, text_slices
@@ -153,7 +154,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` with ``toxicity``, the probability that a text is toxic."""
     columns = [c for c in docs.columns if c.lower() != "toxicity"]
     docs = docs.select(*columns)
-    schema = docs.schema.add("toxicity", "double")
+    schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
