@@ -9,8 +9,10 @@ shingles in a table of fixed size gives that order.
    This joins most copies without forming their pairs.
 3. What is left is a matter between components.  Nodes are dealt into groups of
    similar ones, and a matrix tells which groups hold which prefix shingle.  A
-   node opens a group of other components only if the union of the group's
-   shingles holds enough of its own; then it is compared with each member.
+   node opens a group only if it can share enough with one of another component
+   there, judged by how many shingles each has in ``CELLS`` parts of the hash
+   space, and with the union of the group's shingles.  Then their texts are
+   fetched, and it is compared with each member.
 
 Null, empty and blank texts have no shingles and are linked with nothing.  Rows
 that repeat an id are judged by their own texts, and a row without an id has
@@ -36,6 +38,7 @@ from kassaflow.sinks.stage import stage
 SLOT_BITS, PARTS = 20, 64
 #: Members of a group, and queries that one task compares with it.
 GROUP, QUERIES = 64, 512
+CELLS = 256
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -72,32 +75,66 @@ def shingle_ranks(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, mark, n, digest, prefix): size and digest of each text's set, and its rarest shingles."""
+    """(id, mark, n, digest, prefix, cells): size and digest of each text's set, its rarest shingles, and their number by part."""
     ranks = shingle_ranks(docs, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, digest, prefix = [], [], []
+            n, digest, prefix, cells = [], [], [], []
             for s in _sets(batch, size):
                 n.append(len(s))
                 digest.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 ordered = (ranks[s >> np.uint64(64 - SLOT_BITS)].astype(np.uint64) << np.uint64(56)) | (s & np.uint64((1 << 56) - 1))
                 keep = len(s) + percent * len(s) // -100 + 1 if len(s) else 0
                 prefix.append((np.partition(ordered, keep - 1)[:keep] if keep else ordered).view(np.int64))
+                held = np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=CELLS)
+                cells.append((held if held.max() < 255 else np.full(CELLS, 255)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("mark"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
-                names=["id", "mark", "n", "digest", "prefix"])
+                [batch.column("id"), batch.column("mark"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(cells, pa.binary())], names=["id", "mark", "n", "digest", "prefix", "cells"])
 
-    return docs.mapInArrow(run, "id long, mark long, n long, digest binary, prefix array<long>")
+    return docs.mapInArrow(run, "id long, mark long, n long, digest binary, prefix array<long>, cells binary")
 
 
-def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between queries (g, id, label) and members (g, id, label) of the same group with other labels."""
+def _dealt(members: DataFrame, queries: DataFrame, values: DataFrame) -> DataFrame:
+    """Members (role 0) and queries (role 1) of each group in order, with their ``values`` by id; many queries are parted."""
     share = queries.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("parts"))
     asked = queries.join(share, "g").select("g", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(1).alias("role"), "id", "label")
     held = members.join(share, "g").select("g", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"), "id", "label")
-    rows = held.union(asked).join(texts, "id").select("g", "part", "role", "id", "label", "text")
-    rows = rows.repartition("g", "part").sortWithinPartitions("g", "part", "role")
+    return held.union(asked).join(values, "id").repartition("g", "part").sortWithinPartitions("g", "part", "role")
+
+
+def could_link(cells: DataFrame, members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
+    """The queries (g, id, label) that may share enough with a member of another label, by (id, cells)."""
+    rows = _dealt(members, queries, cells).select("g", "part", "role", "id", "label", "cells")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, labels, held, matrix = None, [], [], None
+        for batch in batches:
+            keep = []
+            for g, part, role, label, own in zip(*(batch.column(c).to_pylist() for c in ("g", "part", "role", "label", "cells")), strict=True):
+                if (g, part) != at:
+                    at, labels, held, matrix = (g, part), [], [], None
+                own = np.frombuffer(own, np.uint8)
+                if role == 0:
+                    labels.append(label)
+                    held.append(own)
+                    keep.append(False)
+                    continue
+                if matrix is None:
+                    matrix, names = np.stack(held), np.array(labels)
+                    sizes = matrix.sum(1, dtype=np.int64)
+                n, most = int(own.sum(dtype=np.int64)), np.minimum(matrix, own).sum(1, dtype=np.int64)
+                fits = (100 * most >= percent * (n + sizes - most)) | (matrix[:, 0] == 255) | (own[0] == 255)
+                keep.append(bool((fits & (names != label)).any()))
+            yield batch.select(["g", "id", "label"]).filter(pa.array(keep, pa.bool_()))
+
+    return rows.mapInArrow(run, "g long, id long, label long")
+
+
+def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between queries (g, id, label) and members (g, id, label) of the same group with other labels."""
+    rows = _dealt(members, queries, texts).select("g", "part", "role", "id", "label", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, group, union = None, [], None
@@ -132,16 +169,17 @@ def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id",
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
     sets = stage(prefixes(docs, size, percent), "sets")
     nodes = sets.where("n > 0 and id is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("cells").alias("cells"))
     nodes = stage(nodes, "nodes")
     rare = nodes.select("id", "n", "copies", F.explode("prefix").alias("t"))
     leader = rare.groupBy("t").agg(F.count(F.lit(1)).alias("c"), F.min(F.struct(-F.col("copies"), "id", "n")).alias("leader")).where("c > 1")
     postings = stage(rare.join(leader, "t").select("t", "id", "n", F.col("leader.id").alias("leader"), F.col("leader.n").alias("m")), "postings")
-    texts = stage(docs.drop("mark").join(postings.select("id").distinct(), "id", "left_semi"), "texts")
 
     near = postings.where(f"id != leader and 100 * least(n, m) >= {percent} * greatest(n, m)").select("id", "leader").distinct()
     near = near.select(F.col("leader").alias("g"), "id", F.col("id").alias("label"))
     lead = near.select("g", F.col("g").alias("id"), F.col("g").alias("label")).distinct()
+    near = stage(could_link(nodes.select("id", "cells"), lead, near, percent), "near")
+    texts = stage(docs.drop("mark").join(postings.select("id").distinct(), "id", "left_semi"), "texts")
     links = stage(open_groups(texts, lead, near, size, percent), "links")
     joined = stage(connected(links), "joined")
 
@@ -157,7 +195,9 @@ def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id",
     matrix = left.select("t", "id").join(home.select("id", "g"), "id").select("t", "g").distinct().join(kinds, "g")
     ask = left.select("t", "id", "label").join(home.select("id", F.col("g").alias("own")), "id")
     ask = ask.join(matrix, "t").where("own <= g and not (l = label and h = label)").select("g", "id", "label").distinct()
-    more = open_groups(texts, home.select("g", "id", "label"), stage(ask, "asked"), size, percent)
+    members, cells = home.select("g", "id", "label"), nodes.select("id", "cells")
+    ask = stage(could_link(cells, members, ask, percent), "asked")
+    more = open_groups(texts, members, ask, size, percent)
 
     parts = connected(links.union(more)).withColumnRenamed("node", "first")
     named = nodes.select("digest", F.col("id").alias("first")).join(parts, "first", "left")

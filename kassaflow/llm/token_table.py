@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding of a corpus through a table of its distinct words.
 
-Texts are split into words once and written as chunks: the distinct words of a
-few thousand documents, and each document as positions in that list.  Spark
-then gathers the distinct words of the whole corpus, encodes each of them once,
-and decodes it by joining its ids with the table of pieces.  Joined back to the
-chunks, ids and decoded words fall into place by position.
+Texts are split at spaces and line ends and written as chunks: the distinct
+words of some ten thousand documents, and each document as positions in that
+list.  Spark then gathers the distinct words of the whole corpus and encodes
+each of them once.  Back at the chunks, the ids fall into place by position, and
+a join with the tokenizer's table of pieces, small enough to be at hand in every
+task, decodes them.
 
 Only a chunk's distinct words travel, so a frequent word costs a row a chunk,
 not one an occurrence.  Null and empty texts have no ids.  Repeated rows are
@@ -29,11 +30,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 from kassaflow.sinks.stage import stage
 
 #: Characters of text in a chunk (a longer text is a chunk of its own).
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 32_000_000
 
 
-class Splitter:
-    """Splits texts into the words that a tokenizer file's model encodes one by one."""
+class WordEncoder:
+    """Encodes what stands between two spaces as a tokenizer file's model does within a text."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -44,35 +45,39 @@ class Splitter:
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def words(self, text: str) -> list[str]:
-        if self.parts and any(t in text for t in self.added):
-            pieces = [[p] if p in self.added else self._plain(p) for p in self.parts.split(text) if p]
-            return [w for piece in pieces for w in piece]
-        return self._plain(text)
+    def encode(self, text: str) -> list[int]:
+        ids = []
+        for part in self.parts.split(text) if self.parts else [text]:
+            if part in self.added:
+                ids.append(self.added[part])
+            elif part:
+                for word in self.word.findall(self.tokenizer.normalizer.normalize_str(part)):
+                    ids += [t.id for piece, _ in self.to_bytes.pre_tokenize_str(word) for t in self.tokenizer.model.tokenize(piece)]
+        return ids
 
-    def _plain(self, text: str) -> list[str]:
-        return self.word.findall(self.tokenizer.normalizer.normalize_str(text))
 
-    def encode(self, word: str) -> list[int]:
-        if word in self.added:
-            return [self.added[word]]
-        return [t.id for part, _ in self.to_bytes.pre_tokenize_str(word) for t in self.tokenizer.model.tokenize(part)]
+def _pack(codes: list[int]) -> bytes:
+    """Positions as bytes in order of weight, which compress well."""
+    return pa.compress(np.array(codes, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _chunks(docs: DataFrame, id_col: str, text_col: str, definition: str) -> DataFrame:
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, n).T).view("<u4").ravel()
+
+
+def _chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row a chunk: ids of its documents, their word counts, its distinct words and the packed positions."""
 
     def pack(number: int, ids: list, counts: list[int], codes: list[int], seen: dict[str, int]) -> pd.DataFrame:
-        raw = np.array(codes, np.uint32).tobytes()
         return pd.DataFrame({"chunk": [TaskContext.get().partitionId() << 32 | number], "ids": [ids], "counts": [counts],
-                             "words": [list(seen)], "size": [len(raw)], "codes": [pa.compress(raw, "zstd", asbytes=True)]})
+                             "words": [list(seen)], "codes": [_pack(codes)]})
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        splitter = Splitter(definition)
         number, ids, counts, codes, seen, held = 0, [], [], [], {}, 0
         for batch in batches:
             for key, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["text"], strict=True):
-                words = splitter.words(text) if text else []
+                words = text.replace("\n", " ").split(" ") if text else []
                 ids.append(key)
                 counts.append(len(words))
                 codes += [seen.setdefault(w, len(seen)) for w in words]
@@ -85,46 +90,48 @@ def _chunks(docs: DataFrame, id_col: str, text_col: str, definition: str) -> Dat
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        split, f"chunk long, ids array<{kind}>, counts array<int>, words array<string>, size long, codes binary")
+        split, f"chunk long, ids array<{kind}>, counts array<int>, words array<string>, codes binary")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, ids, decoded) per document; ``ids`` holds little-endian unsigned 32-bit integers."""
-    spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    chunks = stage(_chunks(docs, id_col, text_col, definition), "chunks")
+    vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
+    pieces = [""] * (max(vocabulary.values()) + 1)
+    for piece, i in vocabulary.items():
+        pieces[i] = piece
+    chunks = stage(_chunks(docs, id_col, text_col), "chunks")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        splitter = Splitter(definition)
-        for batch in batches:
-            yield batch.assign(ids=[splitter.encode(w) for w in batch["word"]])
+        encoder, last, ids = WordEncoder(definition), None, b""
+        for batch in batches:  # sorted, so equal words follow each other
+            out = []
+            for word in batch["word"]:
+                if word != last:
+                    last, ids = word, np.array(encoder.encode(word), "<u4").tobytes()
+                out.append(ids)
+            yield pd.DataFrame({"of": batch["of"], "code": batch["code"], "ids": out})
 
-    vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
-    pieces = spark.createDataFrame(pd.DataFrame({"id": vocabulary.values(), "piece": vocabulary.keys()}), "id int, piece string")
     used = chunks.select(F.col("chunk").alias("of"), F.posexplode("words").alias("code", "word"))
-    ids = used.select("word").distinct().mapInPandas(encode, "word string, ids array<int>")
-    table = (  # the vocabulary is as small as the tokenizer's file, so it is broadcast
-        ids.select("word", F.posexplode("ids").alias("at", "id")).join(F.broadcast(pieces), "id")
-        .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("at", "id", "piece"))).alias("p"))
-        .select("word", F.col("p.id").alias("ids"), F.array_join("p.piece", " ").alias("decoded")))
-    words = used.join(table, "word").select("of", "code", "ids", "decoded")
+    words = used.repartition("word").sortWithinPartitions("word").mapInPandas(encode, "of long, code int, ids binary")
 
     def place(chunk: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         row = chunk.iloc[0]
-        codes = np.frombuffer(pa.decompress(row["codes"], int(row["size"]), "zstd", asbytes=True), np.uint32)
+        codes = _unpack(row["codes"], int(sum(row["counts"])))
         table = table.sort_values("code")
-        lengths = table["ids"].map(len).to_numpy(np.int64)
-        flat = np.concatenate([*table["ids"], np.zeros(0, np.int32)]).astype("<u4")
+        lengths = table["ids"].map(len).to_numpy(np.int64) // 4
+        flat = np.frombuffer(b"".join(table["ids"]), "<u4")
         starts = np.cumsum(lengths) - lengths
-        decoded = table["decoded"].tolist()
+        ends, named = (starts + lengths).tolist(), [pieces[i] for i in flat.tolist()]
+        decoded = [" ".join(named[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)]
         out, at = [], 0
         for key, n in zip(row["ids"], row["counts"], strict=True):
             mine = codes[at : at + n]
             size = lengths[mine]
             before = np.cumsum(size) - size
             place = np.repeat(starts[mine] - before, size) + np.arange(size.sum())
-            out.append((key, int(size.sum()), flat[place].tobytes(), " ".join([decoded[c] for c in mine.tolist()])))
+            out.append((key, int(size.sum()), flat[place].tobytes(), " ".join([decoded[c] for c in mine[size > 0].tolist()])))
             at += n
         return pd.DataFrame(out, columns=[id_col, "n_tokens", "ids", "decoded"])
 
