@@ -35,10 +35,12 @@ from kassaflow.llm.words import hash_texts, overlap, shingle_set, shingles, text
 from kassaflow.sinks.stage import stage
 
 #: Slots of the table that counts shingles, and the rows it travels in.
-SLOT_BITS, PARTS = 20, 64
+SLOT_BITS, PARTS = 22, 64
 #: Members of a group, and queries that one task compares with it.
 GROUP, QUERIES = 64, 512
 CELLS = 256
+#: Ids that are sent to every executor, of 8 bytes each.
+MOST_IDS = 2_000_000
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -96,6 +98,32 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, mark long, n long, digest binary, prefix array<long>, cells binary")
 
 
+def _shared(rare: DataFrame) -> DataFrame:
+    """(t, id, n, leader, m) for the shingles ``t`` that several nodes hold; the leader is the one with most copies."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # the last row of a batch is carried over, with its leader and whether it was given out
+        last, lead, given = np.zeros((3, 0), np.int64), None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            t, key, n = rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in ("t", "id", "n")])], 1)
+            new = np.append(True, t[1:] != t[:-1])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(t)), 0))
+            leader, m = key[first], n[first]
+            if lead:
+                leader[first == 0], m[first == 0] = lead
+            shared = ~new | np.append(~new[1:], False)
+            lead, done = (int(leader[-1]), int(m[-1])), bool(shared[-1])
+            if last.shape[1] and given:
+                shared[0] = False
+            last, given = rows[:, -1:], done
+            yield pa.RecordBatch.from_arrays([pa.array(x[shared]) for x in (t, key, n, leader, m)], names=["t", "id", "n", "leader", "m"])
+
+    rows = rare.repartition("t").sortWithinPartitions("t", F.desc("copies"), "id")
+    return rows.select("t", "id", "n").mapInArrow(run, "t long, id long, n long, leader long, m long")
+
+
 def _dealt(members: DataFrame, queries: DataFrame, values: DataFrame) -> DataFrame:
     """Members (role 0) and queries (role 1) of each group in order, with their ``values`` by id; many queries are parted."""
     share = queries.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("parts"))
@@ -134,6 +162,10 @@ def could_link(cells: DataFrame, members: DataFrame, queries: DataFrame, percent
 
 def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between queries (g, id, label) and members (g, id, label) of the same group with other labels."""
+    members = members.join(queries.select("g").distinct(), "g", "left_semi")
+    ids = stage(members.select("id").union(queries.select("id")).distinct(), "ids")
+    few = ids.limit(MOST_IDS + 1).count() <= MOST_IDS  # then the other texts need not move
+    texts = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
     rows = _dealt(members, queries, texts).select("g", "part", "role", "id", "label", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,19 +199,17 @@ def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size:
 def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, text_mark) per row, the last a hash of the text; texts link when they share ``percent`` of their shingles of ``size`` words."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
-    sets = stage(prefixes(docs, size, percent), "sets")
-    nodes = sets.where("n > 0 and id is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("cells").alias("cells"))
-    nodes = stage(nodes, "nodes")
-    rare = nodes.select("id", "n", "copies", F.explode("prefix").alias("t"))
-    leader = rare.groupBy("t").agg(F.count(F.lit(1)).alias("c"), F.min(F.struct(-F.col("copies"), "id", "n")).alias("leader")).where("c > 1")
-    postings = stage(rare.join(leader, "t").select("t", "id", "n", F.col("leader.id").alias("leader"), F.col("leader.n").alias("m")), "postings")
+    found = prefixes(docs, size, percent)
+    sets = stage(found.select("id", "mark", "n", "digest"), "sets")
+    nodes = stage(found.where("n > 0 and id is not null").groupBy("digest").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("cells").alias("cells")), "nodes")
+    postings = stage(_shared(nodes.select(F.explode("prefix").alias("t"), "id", "n", "copies")), "postings")
 
     near = postings.where(f"id != leader and 100 * least(n, m) >= {percent} * greatest(n, m)").select("id", "leader").distinct()
     near = near.select(F.col("leader").alias("g"), "id", F.col("id").alias("label"))
     lead = near.select("g", F.col("g").alias("id"), F.col("g").alias("label")).distinct()
     near = stage(could_link(nodes.select("id", "cells"), lead, near, percent), "near")
-    texts = stage(docs.drop("mark").join(postings.select("id").distinct(), "id", "left_semi"), "texts")
+    texts = docs.drop("mark")
     links = stage(open_groups(texts, lead, near, size, percent), "links")
     joined = stage(connected(links), "joined")
 
@@ -192,9 +222,11 @@ def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id",
     blocks = home.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("blocks"))
     home = stage(home.join(blocks, "home").select("id", "label", F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("g")), "home")
     kinds = home.groupBy("g").agg(F.min("label").alias("l"), F.max("label").alias("h"))
-    matrix = left.select("t", "id").join(home.select("id", "g"), "id").select("t", "g").distinct().join(kinds, "g")
-    ask = left.select("t", "id", "label").join(home.select("id", F.col("g").alias("own")), "id")
-    ask = ask.join(matrix, "t").where("own <= g and not (l = label and h = label)").select("g", "id", "label").distinct()
+    matrix = left.select("t", "id", "n").join(home.select("id", "g"), "id").groupBy("t", "g").agg(
+        F.min("n").alias("least"), F.max("n").alias("most")).join(kinds, "g")
+    ask = left.select("t", "id", "n", "label").join(home.select("id", F.col("g").alias("own")), "id")
+    ask = ask.join(matrix, "t").where("own <= g and not (l = label and h = label)")
+    ask = ask.where(f"100 * most >= {percent} * n and {percent} * least <= 100 * n").select("g", "id", "label").distinct()
     members, cells = home.select("g", "id", "label"), nodes.select("id", "cells")
     ask = stage(could_link(cells, members, ask, percent), "asked")
     more = open_groups(texts, members, ask, size, percent)
