@@ -1,14 +1,14 @@
 """Byte-pair encoding and decoding of a corpus through a table of its distinct words.
 
-Texts are split at spaces and line ends and written as chunks: the distinct
+Texts are split at spaces and line ends and packed in chunks: the distinct
 words of some ten thousand documents, and each document as positions in that
-list.  Spark then gathers the distinct words of the whole corpus and encodes
-each of them once.  Back at the chunks, the ids fall into place by position, and
+list.  Spark then gathers the distinct words of the whole corpus, dealt into
+slices by hash, and encodes each of them once.  Back at the chunks, the ids fall into place by position, and
 a join with the tokenizer's table of pieces, small enough to be at hand in every
 task, decodes them.
 
-Only a chunk's distinct words travel, so a frequent word costs a row a chunk,
-not one an occurrence.  Null and empty texts have no ids.  Repeated rows are
+Only a chunk's distinct words travel, packed by slice, so a frequent word costs a
+few bytes a chunk and not some an occurrence.  Null and empty texts have no ids.  Repeated rows are
 encoded like others; columns other than the id and the text are ignored.
 """
 
@@ -16,6 +16,9 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
+import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from kassaflow.sinks.stage import stage
-
 #: Characters of text in a chunk (a longer text is a chunk of its own).
-CHUNK_CHARS = 32_000_000
+CHUNK_CHARS = 16_000_000
+#: Slices of the table of distinct words, and encoded words of one slice that are held at once.
+SLICES, MOST_HELD = 256, 2_000_000
 
 
 class WordEncoder:
@@ -56,22 +59,37 @@ class WordEncoder:
         return ids
 
 
-def _pack(codes: list[int]) -> bytes:
-    """Positions as bytes in order of weight, which compress well."""
-    return pa.compress(np.array(codes, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes in order of weight, which compress well."""
+    return _squeeze(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    raw = np.frombuffer(_loosen(data), np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, -1).T).view("<u4").ravel()
+
+
+def _squeeze(data: bytes) -> bytes:
+    return struct.pack("<Q", len(data)) + pa.compress(data, "zstd", asbytes=True)
 
 
-def _unpack(data: bytes, n: int) -> np.ndarray:
-    raw = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(raw.reshape(4, n).T).view("<u4").ravel()
+def _loosen(data: bytes) -> bytes:
+    return pa.decompress(data[8:], struct.unpack_from("<Q", data)[0], "zstd", asbytes=True)
 
 
 def _chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row a chunk: ids of its documents, their word counts, its distinct words and the packed positions."""
+    """(chunk, data): ids of its documents, their word counts, the packed positions, and its distinct words by slice.
+
+    The data is one value, so that both uses of a chunk read the same shuffle.
+    """
 
     def pack(number: int, ids: list, counts: list[int], codes: list[int], seen: dict[str, int]) -> pd.DataFrame:
-        return pd.DataFrame({"chunk": [TaskContext.get().partitionId() << 32 | number], "ids": [ids], "counts": [counts],
-                             "words": [list(seen)], "codes": [_pack(codes)]})
+        slices = np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % SLICES for w in seen], np.uint8)
+        words: list[list[str]] = [[] for _ in range(SLICES)]
+        for word, part in zip(seen, slices.tolist(), strict=True):
+            words[part].append(word)
+        data = ids, counts, _pack(codes), slices, [_squeeze("\n".join(w).encode()) if w else None for w in words]
+        return pd.DataFrame({"chunk": [TaskContext.get().partitionId() << 32 | number], "data": [pickle.dumps(data)]})
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, ids, counts, codes, seen, held = 0, [], [], [], {}, 0
@@ -88,9 +106,7 @@ def _chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         if ids:
             yield pack(number, ids, counts, codes, seen)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        split, f"chunk long, ids array<{kind}>, counts array<int>, words array<string>, codes binary")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(split, "chunk long, data binary")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -101,42 +117,57 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     pieces = [""] * (max(vocabulary.values()) + 1)
     for piece, i in vocabulary.items():
         pieces[i] = piece
-    chunks = stage(_chunks(docs, id_col, text_col), "chunks")
+    chunks = _chunks(docs, id_col, text_col).repartition("chunk")
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, data in zip(batch["chunk"], batch["data"], strict=True):
+                words = [(chunk, i, w) for i, w in enumerate(pickle.loads(data)[4]) if w]
+                yield pd.DataFrame(words, columns=["of", "slice", "words"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, last, ids = WordEncoder(definition), None, b""
-        for batch in batches:  # sorted, so equal words follow each other
-            out = []
-            for word in batch["word"]:
-                if word != last:
-                    last, ids = word, np.array(encoder.encode(word), "<u4").tobytes()
-                out.append(ids)
-            yield pd.DataFrame({"of": batch["of"], "code": batch["code"], "ids": out})
-
-    used = chunks.select(F.col("chunk").alias("of"), F.posexplode("words").alias("code", "word"))
-    words = used.repartition("word").sortWithinPartitions("word").mapInPandas(encode, "of long, code int, ids binary")
+        encoder, last, known = WordEncoder(definition), None, {}
+        for batch in batches:  # sorted, so the rows of a slice follow each other
+            lengths, ids = [], []
+            for part, words in zip(batch["slice"], batch["words"], strict=True):
+                if part != last or len(known) > MOST_HELD:
+                    last, known = part, {}
+                found = []
+                for word in _loosen(words).decode().split("\n"):
+                    if word not in known:
+                        known[word] = encoder.encode(word)
+                    found.append(known[word])
+                lengths.append(_pack([len(f) for f in found]))
+                ids.append(_pack([i for f in found for i in f]))
+            yield pd.DataFrame({"of": batch["of"], "slice": batch["slice"], "lengths": lengths, "ids": ids})
+
+    used = chunks.mapInPandas(deal, "of long, slice int, words binary")
+    words = used.repartition("slice").sortWithinPartitions("slice").mapInPandas(encode, "of long, slice int, lengths binary, ids binary")
 
     def place(chunk: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        row = chunk.iloc[0]
-        codes = _unpack(row["codes"], int(sum(row["counts"])))
-        table = table.sort_values("code")
-        lengths = table["ids"].map(len).to_numpy(np.int64) // 4
-        flat = np.frombuffer(b"".join(table["ids"]), "<u4")
-        starts = np.cumsum(lengths) - lengths
-        ends, named = (starts + lengths).tolist(), [pieces[i] for i in flat.tolist()]
-        decoded = [" ".join(named[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)]
+        ids, counts, codes, slices, _ = pickle.loads(chunk["data"].iloc[0])
+        codes, empty, table = _unpack(codes), np.zeros(0, "<u4"), table.sort_values("slice")
+        order = np.argsort(slices, kind="stable")
+        lengths = np.concatenate([empty, *map(_unpack, table["lengths"])]).astype(np.int64)
+        flat = np.concatenate([empty, *map(_unpack, table["ids"])])
+        named = [pieces[i] for i in flat.tolist()]
+        ends = np.cumsum(lengths)
+        decoded = np.empty(len(order), object)
+        decoded[order] = [" ".join(named[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)]
+        starts = np.empty(len(order), np.int64)
+        starts[order], lengths[order] = ends - lengths, lengths.copy()
         out, at = [], 0
-        for key, n in zip(row["ids"], row["counts"], strict=True):
+        for key, n in zip(ids, counts, strict=True):
             mine = codes[at : at + n]
             size = lengths[mine]
             before = np.cumsum(size) - size
             place = np.repeat(starts[mine] - before, size) + np.arange(size.sum())
-            out.append((key, int(size.sum()), flat[place].tobytes(), " ".join([decoded[c] for c in mine[size > 0].tolist()])))
+            out.append((key, int(size.sum()), flat[place].tobytes(), " ".join(decoded[mine[size > 0]])))
             at += n
         return pd.DataFrame(out, columns=[id_col, "n_tokens", "ids", "decoded"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return chunks.drop("words").groupBy("chunk").cogroup(words.groupBy("of")).applyInPandas(
+    return chunks.groupBy("chunk").cogroup(words.groupBy("of")).applyInPandas(
         place, f"`{id_col}` {kind}, n_tokens long, ids binary, decoded string")
 
 
