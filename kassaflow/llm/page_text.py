@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.host_trust import split_url
+from kassaflow.sinks.stage import stage
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -50,6 +51,8 @@ HEADER_NAMES = frozenset("header masthead topbar".split())
 WHOLE = frozenset("html body main article".split())
 KEPT_LEAVES = HEADINGS | WHOLE | {"p", "blockquote", "pre", "b", "i", "em", "strong", "a", "span", "br"}
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.3
+#: Sites with branches to remove, of a few paths each, that are sent to every executor.
+MOST_SITES = 20_000
 
 
 class Block(NamedTuple):
@@ -179,7 +182,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             texts = [main_text(html, frozenset() if low is None else frozenset(low)) for html, low in zip(batch["html"], batch["low"], strict=True)]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
-    return pages.join(low_branches(pages.select("host", "html")), "host", "left").select("page_id", "url", "html", "low").mapInPandas(
+    low = stage(low_branches(pages.select("host", "html")), "low")
+    few = low.limit(MOST_SITES + 1).count() <= MOST_SITES  # then the pages need not move
+    return pages.join(F.broadcast(low) if few else low, "host", "left").select("page_id", "url", "html", "low").mapInPandas(
         extract, "page_id long, url string, text string, n_chars long")
 
 
