@@ -29,6 +29,8 @@ SAMPLE, SAMPLE_CHARS = 6_000, 50_000
 WINDOW, STRIDE, HIDDEN = 40, 20, 8
 PREFIXES = (4, 5, 6, 7, 8, 9)
 BUCKETS = 1 << 20
+#: Texts whose inputs are held at once while fitting.
+SLICE = 200
 #: A run of characters counts as so many texts of the usual rate, besides those it occurs in.
 PRIOR = 3.0
 #: Words are letters, digits and apostrophes; other ASCII characters part them.
@@ -88,29 +90,39 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> Model:
     """Learn from whole labelled texts.  What a text's own label adds to its inputs is taken off while training."""
     y = toxic.astype(np.float32)
     rate = float(np.clip(y.mean(), 0.01, 0.99)) if len(y) else 0.5
-    parts = [_buckets(texts[i : i + 200]) for i in range(0, len(texts), 200)]
-    buckets = np.concatenate([np.zeros((0, 1 + len(PREFIXES)), np.int32), *(b for b, _ in parts)])
-    bounds = np.concatenate([[0], *(np.diff(b) for _, b in parts)]).cumsum()
+    parts = [(i, *_buckets(texts[i : i + SLICE])) for i in range(0, len(texts), SLICE)]
     seen = np.zeros((2, BUCKETS), np.float32)
-    for i, label in enumerate(toxic.astype(int)):
-        seen[label, np.unique(buckets[bounds[i] : bounds[i + 1]])] += 1
+    for i, buckets, bounds in parts:
+        for j, label in enumerate(toxic[i : i + SLICE].astype(int)):
+            seen[label, np.unique(buckets[bounds[j] : bounds[j + 1]])] += 1
     odds = _odds(seen[1], seen[0], rate)
     if len(y) < 10 or not 0 < y.sum() < len(y):
         return Model(odds, net.new_weights(1 + len(PREFIXES), HIDDEN), np.array([0.0, 0.0, 0.0, np.log(rate / (1 - rate))]))
-    own = np.repeat(y, np.diff(bounds))[:, None]
-    inputs = _odds(seen[1][buckets] - own, seen[0][buckets] - (1 - own), rate)
-    start, end, of = _windows(bounds)
-    # the windows with most signs of toxicity, of toxic and clean texts alike, and others at random
-    signs = np.concatenate([[0.0], np.cumsum(np.maximum(inputs.max(1) - 1, 0), dtype=np.float64)])
-    strength = signs[end] - signs[start]
-    order = np.lexsort((-strength, of))
-    first = np.flatnonzero(np.diff(of[order], prepend=-1))
-    some = np.concatenate([order[first], np.random.default_rng(7).permutation(np.flatnonzero(y[of] == 0))[: len(y)]])
-    x, on = _take(inputs, start[some], end[some])
-    label = y[of[some]]
+
+    def inputs(i: int, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        own = np.repeat(y[i : i + SLICE], np.diff(bounds))[:, None]
+        return _odds(seen[1][buckets] - own, seen[0][buckets] - (1 - own), rate)
+
+    windows, rng = [], np.random.default_rng(7)
+    for part in parts:
+        x, label = inputs(*part), y[part[0] : part[0] + SLICE]
+        start, end, of = _windows(part[2])
+        # the window with most signs of toxicity, of toxic and clean texts alike, and others of clean ones at random
+        signs = np.concatenate([[0.0], np.cumsum(np.maximum(x.max(1) - 1, 0), dtype=np.float64)])
+        order = np.lexsort((signs[start] - signs[end], of))
+        first = order[np.flatnonzero(np.diff(of[order], prepend=-1))]
+        some = np.concatenate([first, rng.permutation(np.flatnonzero(label[of] == 0))[: len(label)]])
+        windows.append((*_take(x, start[some], end[some]), label[of[some]]))
+    x, on, label = (np.concatenate(w) for w in zip(*windows, strict=True))
     network = net.train(x, on, label, np.where(label > 0, 0.5 / label.mean(), 1.0).astype(np.float32), HIDDEN)
-    logits = _logits(net.project(inputs, network), start, end, network)
-    return Model(odds, network, _logistic(_text_features(logits, of, len(y)), y))
+    features = [_read_windows(inputs(*part), part[2], network) for part in parts]
+    return Model(odds, network, _logistic(np.concatenate(features), y))
+
+
+def _read_windows(inputs: np.ndarray, bounds: np.ndarray, network: net.Weights) -> np.ndarray:
+    """Features of each text from the scores of all its windows."""
+    start, end, of = _windows(bounds)
+    return _text_features(_logits(net.project(inputs, network), start, end, network), of, len(bounds) - 1)
 
 
 def _take(inputs: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +144,7 @@ def _logits(projected: np.ndarray, start: np.ndarray, end: np.ndarray, network:
 def score_texts(texts: list[bytes], model: Model) -> np.ndarray:
     """Probability of toxicity of each text."""
     buckets, bounds = _buckets(texts)
-    start, end, of = _windows(bounds)
-    logits = _logits(net.project(model.odds[buckets], model.network), start, end, model.network)
-    return 1 / (1 + np.exp(-np.clip(_text_features(logits, of, len(texts)) @ model.text, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(_read_windows(model.odds[buckets], bounds, model.network) @ model.text, -30, 30)))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
