@@ -26,11 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.components import connected
+from kassaflow.llm.sorted_runs import shared_runs
 from kassaflow.llm.words import hash_texts, mix, overlap, shingles, text_slices
 from kassaflow.sinks.stage import stage
 
 LENGTH, SPREAD, SHINGLE, SIMILAR = 26, 25, 5, 0.8
 BANDS, ROWS = 2, 2
+#: Ids that are sent to every executor, of 8 bytes each.
+MOST_IDS = 2_000_000
 
 
 def paragraph_starts(words: np.ndarray) -> np.ndarray:
@@ -43,7 +46,7 @@ def paragraph_starts(words: np.ndarray) -> np.ndarray:
     return np.unique(near.argmin(1) + np.arange(len(near)))
 
 
-def _paragraphs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def _paragraphs(texts: list[bytes], bands: int = BANDS) -> tuple[np.ndarray, ...]:
     """Text number, first byte, end byte, digest and band keys of every paragraph, and the texts' first bytes."""
     words, first, end, bounds = hash_texts(texts)
     of, at = [], []
@@ -53,12 +56,14 @@ def _paragraphs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         at.append(starts + a)
     of, at = np.concatenate(of), np.concatenate(at)
     if not len(at):
-        return of, at, at, np.zeros(0, np.uint64), np.zeros((0, BANDS), np.uint64)
+        return of, at, at, np.zeros(0, np.uint64), np.zeros((0, bands), np.uint64)
     digest = shingles(words, LENGTH)[at]
+    if not bands:
+        return of, first[at], end[at + LENGTH - 1], digest, None
     run = shingles(words, SHINGLE)
     inside = at[:, None] + np.arange(LENGTH - SHINGLE + 1)
-    least = [mix(run ^ np.uint64(7919 * (j + 1)))[inside].min(1) for j in range(BANDS * ROWS)]
-    keys = [mix(least[ROWS * b] * np.uint64(31 + 2 * b) + least[ROWS * b + 1]) for b in range(BANDS)]
+    least = [mix(run ^ np.uint64(7919 * (j + 1)))[inside].min(1) for j in range(bands * ROWS)]
+    keys = [mix(least[ROWS * b] * np.uint64(31 + 2 * b) + least[ROWS * b + 1]) for b in range(bands)]
     return of, first[at], end[at + LENGTH - 1], digest, np.stack(keys, 1)
 
 
@@ -68,7 +73,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, texts in text_slices(batch, "text"):
-                of, first, end, digest, _ = _paragraphs(texts)
+                of, first, end, digest, _ = _paragraphs(texts, 0)
                 begins = np.cumsum([0] + [len(t) + 1 for t in texts])
                 points = np.concatenate([[0], np.cumsum((np.frombuffer(b"\n".join(texts) + b"\n", np.uint8) & 0xC0) != 0x80)])
                 base = points[begins[of]]
@@ -104,10 +109,15 @@ def _band_rows(docs: DataFrame) -> DataFrame:
 
 def _meetings(rows: DataFrame) -> DataFrame:
     """Of the bands with more than one paragraph: each distinct one with the most frequent of the band."""
-    total = rows.groupBy("key").agg(F.sum("n").alias("c"), F.max(F.struct("n", "digest", "id", "at")).alias("top")).where("c > 1")
-    return rows.join(total.select("key", "top"), "key").select(
-        "digest", "id", "at", F.col("top.digest").alias("other"), F.col("top.id").alias("other_id"), F.col("top.at").alias("other_at")
-    ).dropDuplicates(["digest", "other"])
+    columns = ["key", "digest", "id", "at", "n"]
+    names = ["digest", "id", "at", "other", "other_id", "other_at"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for mine, top in shared_runs(batches, columns, "n"):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*mine[1:4], *top[1:4])], names=names)
+
+    rows = rows.repartition("key").sortWithinPartitions("key", F.desc("n"), "digest", "id", "at").select(*columns)
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in names)).dropDuplicates(["digest", "other"])
 
 
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -129,6 +139,10 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], names=["id", "at", "shingles"])
 
+    asked = stage(asked, "asked")
+    few = asked.limit(MOST_IDS + 1).count() <= MOST_IDS  # then the other texts need not move
+    wanted = asked.select("id")
+    docs = docs.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
     sets = stage(docs.join(asked, "id").select("id", "places", "text").mapInArrow(cut, "id long, at long, shingles binary"), "shingles")
     near = pairs.where("digest != other").join(sets.withColumnRenamed("shingles", "s"), ["id", "at"])
     near = near.join(sets.select(F.col("id").alias("other_id"), F.col("at").alias("other_at"), F.col("shingles").alias("t")), ["other_id", "other_at"])

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.components import connected
+from kassaflow.llm.sorted_runs import shared_runs
 from kassaflow.llm.words import hash_texts, overlap, shingle_set, shingles, text_slices
 from kassaflow.sinks.stage import stage
 
@@ -102,23 +103,8 @@ def _shared(rare: DataFrame) -> DataFrame:
     """(t, id, n, leader, m) for the shingles ``t`` that several nodes hold; the leader is the one with most copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # the last row of a batch is carried over, with its leader and whether it was given out
-        last, lead, given = np.zeros((3, 0), np.int64), None, False
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            t, key, n = rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in ("t", "id", "n")])], 1)
-            new = np.append(True, t[1:] != t[:-1])
-            first = np.maximum.accumulate(np.where(new, np.arange(len(t)), 0))
-            leader, m = key[first], n[first]
-            if lead:
-                leader[first == 0], m[first == 0] = lead
-            shared = ~new | np.append(~new[1:], False)
-            lead, done = (int(leader[-1]), int(m[-1])), bool(shared[-1])
-            if last.shape[1] and given:
-                shared[0] = False
-            last, given = rows[:, -1:], done
-            yield pa.RecordBatch.from_arrays([pa.array(x[shared]) for x in (t, key, n, leader, m)], names=["t", "id", "n", "leader", "m"])
+        for (t, key, n), (_, leader, m) in shared_runs(batches, ["t", "id", "n"]):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (t, key, n, leader, m)], names=["t", "id", "n", "leader", "m"])
 
     rows = rare.repartition("t").sortWithinPartitions("t", F.desc("copies"), "id")
     return rows.select("t", "id", "n").mapInArrow(run, "t long, id long, n long, leader long, m long")
