@@ -205,6 +205,11 @@ def reject_condition() -> Column:
     return F.greatest(*[F.col(c).isNull() for c in REQUIRED_ATTRIBUTES])
 
 
+def billable() -> Column:
+    """Whether a patched line is invoiced here: nothing is missing and it is no delivery."""
+    return ~reject_condition() & ~F.col("operating_department").eqNullSafe("Delivery")
+
+
 def reject_lines(patched: DataFrame) -> DataFrame:
     """Lines that cannot be invoiced, with the missing attributes listed in fixed order."""
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_ATTRIBUTES])
@@ -237,7 +242,7 @@ def numbered_lines(patched: DataFrame, last_id: int = LAST_ID) -> DataFrame:
         order=[F.col("sale_date").asc_nulls_last(), F.col("line_no")],
         buckets=[day_key, F.floor(F.col("line_no") / F.lit(LINE_BUCKET))],
     )
-    kept = positioned.where(~reject_condition() & ~F.col("operating_department").eqNullSafe("Delivery"))
+    kept = positioned.where(billable())
     runs = run_numbers(
         kept,
         file_key="source_file",
@@ -404,9 +409,15 @@ def kept_lines(spark: SparkSession, data_dir: str, last_id: int = LAST_ID) -> tu
     return inputs, stage(numbered_lines(patched, last_id), "onsite-kept")
 
 
+def billable_lines(spark: SparkSession, data_dir: str) -> tuple[OnsiteInputs, DataFrame]:
+    """Inputs and the kept lines without positions and invoice numbers, for totals and reports."""
+    inputs = read_onsite_inputs(spark, data_dir)
+    return inputs, patch_lines(clean_lines(inputs)).where(billable())
+
+
 def rule_patch_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines after the dated store rules (amount, unit price, department, location)."""
-    _, patched = patched_lines(spark, data_dir)
+    patched = patch_lines(clean_lines(read_onsite_inputs(spark, data_dir)))
     return patched.select(
         "source_file", "line_no", "amount", "unit_price", "department", "location_ns", "operating_department"
     )
@@ -414,7 +425,7 @@ def rule_patch_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onsite_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot be invoiced and which attributes they miss."""
-    _, patched = patched_lines(spark, data_dir)
+    patched = patch_lines(clean_lines(read_onsite_inputs(spark, data_dir)))
     return reject_lines(patched)
 
 
@@ -432,7 +443,7 @@ def onsite_invoice_lines(spark: SparkSession, data_dir: str, last_id: int = LAST
 
 def onsite_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total invoiced amount ex VAT and line count per report file."""
-    _, kept = kept_lines(spark, data_dir)
+    _, kept = billable_lines(spark, data_dir)
     return file_totals(kept)
 
 
@@ -451,7 +462,7 @@ def onsite_due_dates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_
 
 def onsite_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery address fields of each kept line by store name."""
-    inputs, kept = kept_lines(spark, data_dir)
+    inputs, kept = billable_lines(spark, data_dir)
     kept = kept.select("source_file", "line_no", "store")
     return delivery_addresses(kept, inputs.stores).select(
         "source_file", "line_no", "chain_location_name_id", "delivery_address", "delivery_post_code", "delivery_city"
@@ -460,7 +471,7 @@ def onsite_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_text_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounting text of quantity, amount, unit price and sale date of each kept line."""
-    _, kept = kept_lines(spark, data_dir)
+    _, kept = billable_lines(spark, data_dir)
     return text_fields(kept).select(
         "source_file", "line_no", "quantity_text", "amount_text", "unit_price_text", "sale_date_text"
     )
@@ -536,7 +547,7 @@ def id_name_translate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_sorted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger locations that received invoice lines, numbered in code-point order."""
-    _, kept = kept_lines(spark, data_dir)
+    _, kept = billable_lines(spark, data_dir)
     names = kept.select("location_ns").where(F.col("location_ns").isNotNull()).distinct()
     # One row per ledger location (a master-sheet value), so one ordered window is small.
     from pyspark.sql import Window
@@ -588,9 +599,10 @@ def settle_onsite_run(
     inputs, patched = patched_lines(spark, data_dir)
     kept = stage(numbered_lines(patched, last_id), "onsite-kept")
     lines = delivery_addresses(due_dates(week_texts(kept, as_of), inputs.customers, as_of), inputs.stores)
-    lines = text_fields(lines).withColumn("year", F.year("invoice_date"))
+    lines = text_fields(lines).withColumn("year", F.year("sale_date"))
     lines = stage(lines.select(*SETTLEMENT_COLUMNS), "onsite-invoice-lines")
-    write_csv_per_file(lines, f"{out_dir}/invoice_lines", "source_file", ["external_id", "position", "line_no"])
+    day_first = {c: F.date_format(c, "dd.MM.yyyy") for c in ("invoice_date", "due_date")}
+    write_csv_per_file(lines.withColumns(day_first), f"{out_dir}/invoice_lines", "source_file", ["external_id", "position", "line_no"])
     write_semicolon_csv(reject_lines(patched), f"{out_dir}/rejects", ["source_file", "line_no"])
     write_semicolon_csv(quarantine_lines(parse_lines(inputs.raw)), f"{out_dir}/unreadable", ["source_file", "line_no"])
     write_semicolon_csv(file_totals(kept), f"{out_dir}/totals", ["source_file"])

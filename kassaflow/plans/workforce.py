@@ -187,8 +187,8 @@ def row_key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_report_read(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
-    """Material vendor invoices of the chosen locations (all when ``ids`` is None) with calendar columns."""
-    rows = _invoices(spark, data_dir).where(F.col("account_type") == "Material")
+    """Material vendor invoices of the chosen locations (all known ones when ``ids`` is None) with calendar columns."""
+    rows = _invoices(spark, data_dir).where((F.col("account_type") == "Material") & F.col("location_internal_id").isNotNull())
     if ids is not None:
         rows = rows.where(F.col("location_internal_id").isin(ids))
     cols = ["account_id", "amount", "date", "vendor", "inv_num", "location_internal_id", "vendor_type"]

@@ -66,11 +66,12 @@ def read_delimited(
     """
     cols = names or header_names(spark, path, skip_lines, sep)
     safe = [f"c{i}" for i in range(len(cols))]
-    # One field more than the header: a value there marks an over-long line.
-    schema = ", ".join(f"{c} string" for c in [*safe, "c_extra"])
+    schema = ", ".join(f"{c} string" for c in safe)
     lines = numbered_lines(spark, path)
     data = lines.where(F.col("_line").isNull() | (F.col("_line") > skip_lines + 1))
     data = data.where(F.length(F.trim("value")) > 0)
-    parsed = data.select(F.col("_file").alias("source_path"), F.from_csv("value", schema, {"sep": sep}).alias("_r"))
-    kept = parsed.where(F.col("_r.c_extra").isNull())
+    bare = F.regexp_replace("value", '"[^"]*"', "")  # separators inside quotes part nothing
+    fields = F.length(bare) - F.length(F.translate(bare, sep, "")) + 1
+    parsed = data.select(F.col("_file").alias("source_path"), fields.alias("_fields"), F.from_csv("value", schema, {"sep": sep}).alias("_r"))
+    kept = parsed.where(F.col("_fields") <= len(cols))
     return kept.select("source_path", *[F.col(f"_r.{s}").alias(c) for s, c in zip(safe, cols)])

@@ -8,10 +8,10 @@ where it left off.  Two more guarantees come from the batch writer:
   ``<target>/_batch=<id>``; a batch retried after a failure between the
   write and the checkpoint commit rewrites the same rows instead of adding
   them again;
-* **each source file once** - the source file names of every batch go to a
-  small ledger (``<ledger>/_batch=<id>``); rows of a file already in the
-  ledger from another batch are skipped, so a report delivered twice (under
-  a new landing name) is loaded once.
+* **each line once** - the keys of a batch's lines (file and line number) go to
+  a ledger (``<ledger>/_batch=<id>``); lines in the ledger from another batch
+  are skipped.  A report delivered twice is loaded once, and one that lands in
+  several parts is loaded whole.
 
 Only row-wise work (parsing, dictionary lookups against broadcast master
 sheets, filters) runs inside the stream; numbering and texts that need a
@@ -24,32 +24,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kassaflow.sinks.tables import read_or_empty
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def _ledger_schema(file_col: str) -> StructType:
-    return StructType([StructField(file_col, StringType())])
+Transform = Callable[[DataFrame, int], DataFrame]
 
 
 def batch_writer(
-    transform: Transform, file_col: str, line_keys: Sequence[str], target_dir: str, ledger_dir: str
+    transform: Transform, line_keys: Sequence[str], target_dir: str, ledger_dir: str
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of a once-per-file load."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = read_or_empty(spark, ledger_dir, _ledger_schema(file_col))
-        if "_batch" in ledger.columns:
-            ledger = ledger.where(F.col("_batch") != batch_id)
-        seen = ledger.select(file_col).distinct()
-        fresh = batch.dropDuplicates(list(line_keys)).join(seen, file_col, "left_anti")
-        rows = transform(fresh)
+        keys = StructType([batch.schema[c] for c in line_keys])
+        ledger = read_or_empty(spark, ledger_dir, StructType([*keys, StructField("_batch", LongType())]))
+        seen = ledger.where(F.col("_batch") != batch_id).select(*line_keys)  # a batch that runs again doesn't see itself
+        fresh = batch.dropDuplicates(list(line_keys)).join(seen, list(line_keys), "left_anti")
+        rows = transform(fresh, batch_id)
         rows.write.mode("overwrite").parquet(f"{target_dir}/_batch={batch_id}")
-        fresh.select(file_col).distinct().write.mode("overwrite").parquet(f"{ledger_dir}/_batch={batch_id}")
+        fresh.select(*line_keys).write.mode("overwrite").parquet(f"{ledger_dir}/_batch={batch_id}")
 
     return write
 
@@ -59,7 +54,6 @@ def run_file_stream(
     landing_dir: str,
     schema: StructType,
     transform: Transform,
-    file_col: str,
     line_keys: Sequence[str],
     target_dir: str,
     ledger_dir: str,
@@ -77,7 +71,7 @@ def run_file_stream(
         .parquet(landing_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(batch_writer(transform, file_col, line_keys, target_dir, ledger_dir))
+        stream.writeStream.foreachBatch(batch_writer(transform, line_keys, target_dir, ledger_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

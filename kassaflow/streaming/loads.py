@@ -25,10 +25,10 @@ ONSITE_STREAM_COLUMNS = [
 def onsite_line_transform(stores: DataFrame, products: DataFrame, customers: DataFrame, quarantine_dir: str):
     """Row-wise on-site parsing and enrichment for one micro-batch."""
 
-    def transform(raw: DataFrame) -> DataFrame:
+    def transform(raw: DataFrame, batch_id: int) -> DataFrame:
         inputs = onsite.OnsiteInputs(raw=raw, stores=stores, products=products, customers=customers)
         parsed = onsite.parse_lines(raw)
-        onsite.quarantine_lines(parsed).write.mode("append").parquet(quarantine_dir)
+        onsite.quarantine_lines(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/_batch={batch_id}")
         return onsite.enrich_lines(parsed, inputs).select(*ONSITE_STREAM_COLUMNS)
 
     return transform
@@ -49,7 +49,6 @@ def load_onsite_stream(
         landing_dir,
         raw_schema,
         onsite_line_transform(stores, products, customers, f"{work_dir}/quarantine"),
-        "source_file",
         ["source_file", "line_no"],
         f"{work_dir}/lines",
         f"{work_dir}/ledger",
@@ -68,7 +67,7 @@ def load_shift_stream(
 ) -> DataFrame:
     """Process newly landed work-shift files; returns the shift rows loaded so far."""
 
-    def transform(raw: DataFrame) -> DataFrame:
+    def transform(raw: DataFrame, batch_id: int) -> DataFrame:
         return workforce.shift_rows(raw, stores, as_of).select(*workforce.SHIFT_COLUMNS)
 
     run_file_stream(
@@ -76,7 +75,6 @@ def load_shift_stream(
         landing_dir,
         raw_schema,
         transform,
-        "file_name",
         ["file_name", "row_no"],
         f"{work_dir}/shifts",
         f"{work_dir}/ledger",
