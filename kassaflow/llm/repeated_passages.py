@@ -114,6 +114,9 @@ def _meetings(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for mine, top in shared_runs(batches, columns, "n"):
+            # paragraphs of one text that start this close overlap, and are no two places
+            apart = (mine[2] != top[2]) | (np.abs(mine[3] - top[3]) >= 2 * LENGTH - 1) | (mine[4] > 1)
+            mine, top = mine[:, apart], top[:, apart]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*mine[1:4], *top[1:4])], names=names)
 
     rows = rows.repartition("key").sortWithinPartitions("key", F.desc("n"), "digest", "id", "at").select(*columns)
