@@ -1,39 +1,35 @@
-"""Table loads: once-per-file appends with a ledger, and period replacement.
-
-Loads write Parquet folders.  Two write patterns keep reruns safe:
-
-* **once per file** - rows are written partitioned by their source file name
-  with dynamic partition overwrite, and the file name goes to a ledger.
-  A file already in the ledger is skipped; a load that failed between the
-  data write and the ledger write rewrites the same partition on retry
-  instead of appending the rows a second time.
-* **period replace** - rows are written partitioned by (year, month) with
-  dynamic partition overwrite, so one write replaces exactly the periods it
-  carries and leaves every other period untouched; a failed write never
-  leaves a period deleted but not yet reloaded.
+"""Table loads: rows are written first, and a small entry written afterwards makes them count.
+
+Every load writes its rows to a folder of its own (``<table>/load=<id>``).  Readers
+only see rows that an entry names, so a load that stops halfway leaves the table
+as it was, and the next attempt starts over:
+
+* **once per file** - the ledger has one entry per target and file, also for a
+  file that keeps no row.  Files in the ledger are skipped.
+* **period replace** - an entry per period says which load holds its rows.  The
+  newest one counts, so a period changes from its old rows to its new ones in one
+  step, and a load without rows for a period empties it.
+
+Files are not partitions: a large file spreads over many tasks, and small ones
+share an output file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-LEDGER_SCHEMA = StructType(
-    [
-        StructField("target", StringType()),
-        StructField("file_name", StringType()),
-        StructField("rows_loaded", LongType()),
-        StructField("loaded_at", TimestampType()),
-    ]
-)
+LEDGER_SCHEMA = "target string, file_name string, rows_loaded long, loaded_at timestamp, load string"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` when none was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -41,61 +37,83 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def loaded_files(spark: SparkSession, ledger_path: str, target: str) -> DataFrame:
-    """File names already loaded into ``target``."""
-    ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
-    return ledger.where(F.col("target") == target).select("file_name").distinct()
+def write_load(rows: DataFrame, table_path: str) -> str:
+    """Write ``rows`` as a new load, in evenly sized files; later loads have greater names."""
+    load = f"at-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.hint("rebalance").write.parquet(f"{table_path}/load={load}")
+    return load
+
+
+def _of_load(spark: SparkSession, table_path: str, load: str) -> DataFrame:
+    return spark.read.parquet(f"{table_path}/load={load}")
+
+
+def _record_files(files: DataFrame, counts: DataFrame, ledger_path: str, target: str, loaded_at: dt.datetime, load: str) -> None:
+    entries = files.join(counts, "file_name", "left").select(
+        F.lit(target).alias("target"),
+        "file_name",
+        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
+        F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
+        F.lit(load).alias("load"),
+    )
+    entries.write.mode("append").parquet(ledger_path)
 
 
 def append_new_files(
     rows: DataFrame,
+    files: DataFrame,
     file_col: str,
     table_path: str,
     ledger_path: str,
     target: str,
     loaded_at: dt.datetime,
-    columns: Sequence[str] | None = None,
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Append the rows of files not yet in the ledger; returns rows added per file.
+    """Append the rows of files not yet in the ledger; returns (file_name, rows_added) of those files.
 
-    ``rows`` must already be the final table rows plus ``file_col``.  The
-    returned frame (file_name, rows_added) is read back from the ledger
-    entries this call wrote, so it does not recompute ``rows``.
+    ``files`` holds every delivered file in ``file_col``, so that one without rows
+    to keep is recorded too.
     """
     spark = rows.sparkSession
-    seen = loaded_files(spark, ledger_path, target).withColumnRenamed("file_name", file_col)
-    new_rows = rows.join(seen, file_col, "left_anti")
-    keep = list(columns) if columns else [c for c in rows.columns if c != file_col]
-    (
-        new_rows.select(*keep, F.col(file_col).alias("_file"))
-        .repartition("_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_file")
-        .parquet(table_path)
-    )
-    written = spark.read.parquet(table_path)
-    new_names = new_rows.select(F.col(file_col).alias("_file")).distinct()
-    counts = written.join(new_names, "_file", "left_semi").groupBy("_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    entries = counts.select(
-        F.lit(target).alias("target"),
-        F.col("_file").alias("file_name"),
-        F.col("rows_loaded").cast("long"),
-        F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-    )
-    entries.write.mode("append").parquet(ledger_path)
-    ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
-    return ledger.where(F.col("target") == target).join(
-        new_names.withColumnRenamed("_file", "file_name"), "file_name", "left_semi"
-    ).select("file_name", F.col("rows_loaded").alias("rows_added"))
-
-
-def replace_periods(rows: DataFrame, table_path: str, period_cols: Sequence[str] = ("year", "month")) -> None:
-    """Overwrite exactly the periods present in ``rows``; other periods stay as they are."""
-    (
-        rows.repartition(*period_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*period_cols)
-        .parquet(table_path)
-    )
+    ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where(F.col("target") == target)
+    seen = ledger.select("file_name").distinct()
+    fresh = rows.select(*columns, F.col(file_col).alias("_file"))
+    load = write_load(fresh.join(seen.withColumnRenamed("file_name", "_file"), "_file", "left_anti"), table_path)
+    counts = _of_load(spark, table_path, load).groupBy(F.col("_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    new_files = files.select(F.col(file_col).alias("file_name")).distinct().join(seen, "file_name", "left_anti")
+    _record_files(new_files, counts, ledger_path, target, loaded_at, load)
+    added = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where((F.col("target") == target) & (F.col("load") == load))
+    return added.select("file_name", F.col("rows_loaded").alias("rows_added"))
+
+
+def loaded_rows(spark: SparkSession, table_path: str, ledger_path: str, target: str) -> DataFrame:
+    """The rows of every file in the ledger."""
+    named = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where(F.col("target") == target)
+    named = named.select(F.col("file_name").alias("_file"), "load")
+    return spark.read.parquet(table_path).join(named, ["_file", "load"], "left_semi").drop("_file", "load")
+
+
+def replace_periods(
+    rows: DataFrame,
+    periods: DataFrame,
+    files: DataFrame,
+    table_path: str,
+    ledger_path: str,
+    target: str,
+    loaded_at: dt.datetime,
+    keys: Sequence[str] = ("country", "year", "month"),
+) -> None:
+    """Give each period in ``periods`` the ``rows`` it has, also when there are none; other periods stay.
+
+    ``rows`` carry their file in ``source_file``; ``files`` (file_name) are recorded as loaded.
+    """
+    load = write_load(rows, f"{table_path}/rows")
+    counts = _of_load(rows.sparkSession, f"{table_path}/rows", load).groupBy(F.col("source_file").alias("file_name"))
+    periods.select(*keys, F.lit(load).alias("load")).write.mode("append").parquet(f"{table_path}/periods")
+    _record_files(files.distinct(), counts.agg(F.count(F.lit(1)).alias("rows_loaded")), ledger_path, target, loaded_at, load)
+
+
+def period_rows(spark: SparkSession, table_path: str, keys: Sequence[str] = ("country", "year", "month")) -> DataFrame:
+    """The rows that each period holds now."""
+    current = spark.read.parquet(f"{table_path}/periods").groupBy(*keys).agg(F.max("load").alias("load"))
+    return spark.read.parquet(f"{table_path}/rows").join(current, [*keys, "load"], "left_semi").drop("load")

@@ -3,8 +3,8 @@
 Each extract arrives as one Parquet table per source in a data folder.  Raw
 fact rows can arrive twice (a file delivered again); such copies share their
 file name and line number, so one ``dropDuplicates`` on those keys removes
-them.  It runs as a hash aggregate with a map-side partial step, so even a
-file delivered many times collapses before its rows are shuffled.
+them.  Copies are removed before the shuffle where they lie together, so a file
+delivered many times does not move as often.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ LINE_KEYS = {
     "shift_rows": ("file_name", "row_no"),
     "purchase_rows": ("file_name", "row_no"),
     "vendor_invoice_rows": ("file_name", "row_no"),
+    "vendor_invoice_ee_rows": ("file_name", "row_no"),
+    "finance_ee_rows": ("file_name", "row_no"),
+    "sheets_no_rows": ("file_name", "row_no"),
 }
 
 

@@ -1,22 +1,22 @@
-"""Delimited text exports with preamble lines, over-long lines and short lines.
+"""Delimited text exports with preamble lines, over-long lines, short lines and old encodings.
 
 Accounting and purchase systems export text files that start with a few
 report-title lines, then a header line, then data.  Spark's CSV reader
 cannot skip a per-file number of lines, so the file is read as text:
 
-* each line keeps its file path, the start of its file split and a row id
-  that increases in reading order within a split;
-* only lines of a file's first split get a per-file line number (a window
-  over that one split), so preamble and header are found without moving
-  the rest of the file;
-* data lines are parsed with ``from_csv`` against the header's column
-  names: a short line is padded with nulls, a line with more fields than
-  the header is skipped.
+* each line has a row id that increases by one from line to line within a file
+  split, so a file's lowest id (one small aggregate per file) tells which lines
+  are its preamble and header, and data lines stay where they were read;
+* every file's own header names its columns, in whatever order they come;
+* a short line is padded with nulls, a line with more fields than its header is
+  skipped.
+
+Exports without a preamble can be in any one-byte encoding.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,49 +29,57 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with ``_file`` and ``_line`` (1-based) for lines of each file's first split.
+def file_headers(lines: DataFrame, skip_lines: int, sep: str) -> DataFrame:
+    """Per file: the id of its header line (``_head``) and the column names in it (``_names``)."""
+    start = lines.where(F.col("_block") == 0)
+    heads = start.groupBy("_file").agg((F.min("_id") + skip_lines).alias("_head"))
+    named = start.join(heads, "_file").where(F.col("_id") == F.col("_head"))
+    names = F.transform(F.split("value", F.concat(F.lit("\\Q"), F.lit(sep), F.lit("\\E"))), F.trim)
+    return named.select("_file", "_head", names.alias("_names"))
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str, skip_lines: int = 0) -> DataFrame:
+    """Data rows of every file at ``path`` as text columns named by the headers, plus ``source_path``.
 
-    Lines of later splits get a null ``_line``; they are never preamble.
+    A column that a file's header lacks is null in its rows.  The different
+    headers, a handful for one kind of export, come to the Spark driver.
     """
     lines = _lines(spark, path)
-    first = lines.where(F.col("_block") == 0)
-    rest = lines.where(F.col("_block") != 0).withColumn("_line", F.lit(None).cast("int"))
-    numbered = first.withColumn("_line", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
-    return numbered.unionByName(rest)
-
-
-def header_names(spark: SparkSession, path: str, skip_lines: int, sep: str) -> list[str]:
-    """Column names from the header line of the first file (one line reaches the Spark driver)."""
-    header = (
-        numbered_lines(spark, path)
-        .where(F.col("_line") == skip_lines + 1)
-        .orderBy("_file")
-        .select("value")
-        .first()
-    )
-    if header is None:
+    heads = file_headers(lines, skip_lines, sep)
+    kinds = [r[0] for r in heads.groupBy("_names").agg(F.min("_file").alias("_first")).orderBy("_first").select("_names").collect()]
+    if not kinds:
         raise ValueError(f"no header line after {skip_lines} preamble lines in {path}")
-    return [h.strip() for h in header[0].split(sep)]
+    names = list(dict.fromkeys(n for kind in kinds for n in kind))
+    width = max(len(kind) for kind in kinds)
+    data = lines.join(heads, "_file").where(((F.col("_block") != 0) | (F.col("_id") > F.col("_head"))) & (F.length(F.trim("value")) > 0))
+    bare = F.regexp_replace("value", '"[^"]*"', "")  # separators inside quotes part nothing
+    fields = F.length(bare) - F.length(F.translate(bare, sep, "")) + 1
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    cells = data.where(fields <= F.size("_names")).select(
+        F.col("_file").alias("source_path"), "_names", F.from_csv("value", schema, {"sep": sep, "escape": '"'}).alias("_r"))
+    cells = cells.withColumn("_cells", F.array(*[F.col(f"_r.c{i}") for i in range(width)]))
+    place = lambda name: F.array_position("_names", F.lit(name)).cast("int") - 1
+    return cells.select("source_path", *[F.when(place(n) >= 0, F.get("_cells", place(n))).alias(n) for n in names])
 
 
-def read_delimited(
-    spark: SparkSession, path: str, sep: str, skip_lines: int = 0, names: list[str] | None = None
-) -> DataFrame:
-    """Data rows of every file at ``path`` as text columns named by the header, plus ``source_path``.
+def single_byte_letters(encoding: str) -> tuple[str, str]:
+    """The upper characters of a one-byte ``encoding`` as Latin-1 shows their bytes, and as they are."""
+    shown = [chr(b) for b in range(128, 256)]
+    meant = [s.encode("latin-1").decode(encoding, "replace") for s in shown]
+    differ = [(s, m) for s, m in zip(shown, meant, strict=True) if s != m and m != "\ufffd"]
+    return "".join(s for s, _ in differ), "".join(m for _, m in differ)
 
-    ``skip_lines`` preamble lines and the header line of each file are
-    dropped; lines with more fields than the header are skipped; short
-    lines are padded with nulls.
+
+def read_encoded(spark: SparkSession, path: str, schema: str, encoding: str, sep: str = ";") -> DataFrame:
+    """Rows of text files with a header line, written in a one-byte ``encoding``; outer spaces and quotes stay as they are.
+
+    The files are read as Latin-1, which keeps every byte, and the letters put
+    right afterwards, since Spark's CSV reader takes few encodings.  Empty fields are
+    null.  A field may hold line breaks, so a file is read by one task.
     """
-    cols = names or header_names(spark, path, skip_lines, sep)
-    safe = [f"c{i}" for i in range(len(cols))]
-    schema = ", ".join(f"{c} string" for c in safe)
-    lines = numbered_lines(spark, path)
-    data = lines.where(F.col("_line").isNull() | (F.col("_line") > skip_lines + 1))
-    data = data.where(F.length(F.trim("value")) > 0)
-    bare = F.regexp_replace("value", '"[^"]*"', "")  # separators inside quotes part nothing
-    fields = F.length(bare) - F.length(F.translate(bare, sep, "")) + 1
-    parsed = data.select(F.col("_file").alias("source_path"), fields.alias("_fields"), F.from_csv("value", schema, {"sep": sep}).alias("_r"))
-    kept = parsed.where(F.col("_fields") <= len(cols))
-    return kept.select("source_path", *[F.col(f"_r.{s}").alias(c) for s, c in zip(safe, cols)])
+    rows = spark.read.csv(
+        path, schema=schema, sep=sep, encoding="iso-8859-1", header=True, multiLine=True, escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="", emptyValue="", maxCharsPerColumn=-1,
+    )
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.nullif(F.translate(c, *single_byte_letters(encoding)), F.lit("")) for c in texts})

@@ -1,19 +1,25 @@
-"""Delimited text exports: preamble lines, header, over-long and short lines."""
+"""Text exports with preamble lines, other column orders and old encodings."""
 
-import os
-import tempfile
+import pytest
 
-from kassaflow.sources.text import read_delimited
+from kassaflow.sources.text import read_delimited, read_encoded
 
 
-def test_preamble_overlong_and_short_lines(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
-    # made-up export files for the test
-    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
-        f.write("Title\nPrinted today\na;b;c\n1;2;3\n4;5;6;7\n8;9\n\"x;y\";10;11\n")
-    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as f:
-        f.write("Title\nPrinted today\na;b;c\n12;13;14\n")
-    rows = read_delimited(spark, folder, ";", skip_lines=2).select("a", "b", "c").collect()
-    assert sorted(tuple(r) for r in rows) == sorted(
-        [("1", "2", "3"), ("8", "9", None), ("x;y", "10", "11"), ("12", "13", "14")]
-    )
+def test_every_file_has_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Report\nof today\na;b;c\n1;2;3\n4\n")
+    (tmp_path / "b.csv").write_text('Report\nof today\nc;b;a\n7;"8;8";9\n1;2;3;4\n')
+    rows = read_delimited(spark, str(tmp_path), ";", skip_lines=2).select("a", "b", "c").collect()
+    assert {tuple(r) for r in rows} == {("1", "2", "3"), ("4", None, None), ("9", "8;8", "7")}
+
+
+def test_missing_header_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("only a title\n")
+    with pytest.raises(ValueError, match="no header line"):
+        read_delimited(spark, str(tmp_path), ";", skip_lines=3)
+
+
+def test_old_encoding_keeps_every_character(spark, tmp_path):
+    text = 'name;note\r\nKäpylä;" 5 € ""net""; paid "\r\n;x\r\n'
+    (tmp_path / "a.csv").write_bytes(text.encode("cp1252"))
+    rows = read_encoded(spark, str(tmp_path), "name string, note string", "windows-1252").collect()
+    assert [tuple(r) for r in rows] == [("Käpylä", ' 5 € "net"; paid '), (None, "x")]
