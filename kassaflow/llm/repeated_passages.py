@@ -32,8 +32,8 @@ from kassaflow.sinks.stage import stage
 
 LENGTH, SPREAD, SHINGLE, SIMILAR = 26, 25, 5, 0.8
 BANDS, ROWS = 2, 2
-#: Ids that are sent to every executor, of 8 bytes each.
-MOST_IDS = 2_000_000
+#: Keys that are sent to every executor, of 8 to 48 bytes each.
+MOST_KEYS = 500_000
 
 
 def paragraph_starts(words: np.ndarray) -> np.ndarray:
@@ -123,6 +123,11 @@ def _meetings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, ", ".join(f"{c} long" for c in names)).dropDuplicates(["digest", "other"])
 
 
+def _sent_if_few(keys: DataFrame) -> DataFrame:
+    """``keys`` for a join: sent to every executor if few, so that the other side, hot keys and all, need not move."""
+    return F.broadcast(keys) if keys.limit(MOST_KEYS + 1).count() <= MOST_KEYS else keys
+
+
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Links (a, b) between the different paragraphs of ``pairs`` that are similar enough."""
     side = lambda key, at: F.struct(F.col(key).alias("id"), F.col(at).alias("at"))
@@ -143,9 +148,7 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], names=["id", "at", "shingles"])
 
     asked = stage(asked, "asked")
-    few = asked.limit(MOST_IDS + 1).count() <= MOST_IDS  # then the other texts need not move
-    wanted = asked.select("id")
-    docs = docs.join(F.broadcast(wanted) if few else wanted, "id", "left_semi")
+    docs = docs.join(_sent_if_few(asked.select("id")), "id", "left_semi")
     sets = stage(docs.join(asked, "id").select("id", "places", "text").mapInArrow(cut, "id long, at long, shingles binary"), "shingles")
     near = pairs.where("digest != other").join(sets.withColumnRenamed("shingles", "s"), ["id", "at"])
     near = near.join(sets.select(F.col("id").alias("other_id"), F.col("at").alias("other_at"), F.col("shingles").alias("t")), ["other_id", "other_at"])
@@ -169,13 +172,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pairs = stage(_meetings(_band_rows(docs)), "pairs")
     links = connected(_similar(docs, pairs))
-    live = pairs.select("digest").distinct().join(links.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "digest", F.coalesce("component", "digest").alias("cluster"))
-    found = stage(_occurrences(docs).join(live, "digest").drop("digest"), "found")
+    live = stage(pairs.select("digest").distinct().join(links.withColumnRenamed("node", "digest"), "digest", "left").select(
+        "digest", F.coalesce("component", "digest").alias("cluster")), "live")
+    found = stage(_occurrences(docs).join(_sent_if_few(live), "digest").drop("digest"), "found")
     place = F.struct("id", "start", "end")
     first = found.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = first.where("first.id != last.id or last.start >= first.end").drop("last")  # a text that overlaps itself is no repeat
-    found = found.join(first, "cluster").withColumn("removed", F.expr("id != first.id or start >= first.end"))
+    found = found.join(_sent_if_few(stage(first, "first")), "cluster").withColumn("removed", F.expr("id != first.id or start >= first.end"))
     spans = found.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "removed", "cluster"))).alias("spans"))
     return spans.select(F.col("id").alias(id_col), _merged("spans").alias("passages"))
 
