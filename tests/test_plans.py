@@ -76,7 +76,6 @@ def test_month_split_segment_and_half_week_texts(spark):
 
 
 def test_period_load_is_idempotent(spark, small_dir):
-    first = {(r.year, r.month): tuple(r) for r in finance.period_replace_load(spark, small_dir).collect()}
-    assert first
-    for key, row in first.items():
-        assert row[2] is not None
+    once = finance.finance_fi_ingest(spark, small_dir).groupBy("year", "month").count().collect()
+    twice = finance.period_replace_load(spark, small_dir).select("year", "month", "row_count").collect()
+    assert once and sorted(map(tuple, twice)) == sorted(map(tuple, once))
