@@ -80,7 +80,8 @@ class Automaton:
                 if self._compatible(a, b):
                     self.to[at][c] = a
                     self._fold(a, b)
-                    edge += [(a, x) for x in sorted(self.to[a]) if self.to[a][x] not in seen]
+                    # folding reaches states beyond ``a``, and may give any of them a new continuation
+                    edge += [(k, x) for k in kept for x in sorted(self.to[k]) if self.to[k][x] not in seen and (k, x) not in edge]
                     break
             else:
                 kept.append(b)

@@ -1,8 +1,9 @@
 """Credentials in texts: fixed patterns, and formats learned from the credentials that the patterns label.
 
 The patterns find assigned values, cloud access keys and long hexadecimal keys.
-A bounded sample of their matches, and of long ordinary tokens, trains one
-automaton per kind (see ``automata``).  Every other token that could be a
+A bounded sample of their matches, and of long tokens that are plainly made of
+words and numbers, trains one automaton per kind (see ``automata``).  Unlabelled
+credentials are not among the latter, so a format stays suspicious however common it is.  Every other token that could be a
 credential is then scored; it is reported as ``format`` when its format is far
 likelier among credentials than among ordinary tokens, and about as likely as
 the labelled credentials themselves.
@@ -31,6 +32,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: What may be a credential without a label: long tokens with a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: What the parts of ordinary tokens look like: words, numbers, or words with a number behind them.
+PLAIN_PART = re.compile(r"(?:[A-Z]*|[a-z]*|(?:[A-Z]?[a-z]{2,}+)+)[0-9]*")
 #: Labelled strings of a kind, and ordinary tokens, that an automaton is fitted on at most.
 SAMPLE = 1000
 LEAST_LABELLED = 20
@@ -59,10 +62,15 @@ def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for start, kind, end in spans:
                 part = text[start:end]
                 out.append((KINDS[kind], ASSIGN.match(part)[1] if kind == 0 else part))
-            out += [("ordinary", text[a:b]) for a, b in _others(CANDIDATE, text, spans)]
+            out += [("ordinary", text[a:b]) for a, b in _others(CANDIDATE, text, spans) if is_plain(text[a:b])]
         yield pd.DataFrame(out, columns=["kind", "value"])
 
 
+def is_plain(token: str) -> bool:
+    """Whether a token is made of words and numbers, which random keys are not."""
+    return all(PLAIN_PART.fullmatch(part) for part in re.split("[+/_=-]+", token))
+
+
 def _others(pattern: re.Pattern, text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Matches that touch none of the spans."""
     return [m.span() for m in pattern.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in spans)]

@@ -113,6 +113,17 @@ def test_secrets_are_found_and_masked(spark):
     assert learnt.log_likelihood("9f" * 10) > learnt.log_likelihood("thereisnosecrethere.") + 12
 
 
+def test_common_unlabelled_keys_are_found(spark):
+    # made-up credentials and card numbers
+    rng = random.Random(2)
+    key = lambda: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
+    texts = [f"token = {key()}" for _ in range(100)] + [f"see {key()} there" for _ in range(300)]
+    texts += ["card " + "".join(rng.choices("0123456789", k=16)) for _ in range(600)] + ["in reports/2024/week_12/storeSales7"] * 9
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    hits = {r.doc_id for r in found if any(s.kind == "format" for s in r.secrets)}
+    assert len(hits & set(range(100, 400))) >= 290 and not hits - set(range(100, 400))
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(5, "u", "x"), (3, None, "x"), (4, "a\nb", None), (9, "", ""), (10, "u", "é" * 5000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
