@@ -10,6 +10,10 @@ Equal paragraphs are one node, so a passage in a third of all texts is as light
 as any other.  Two bands of two values find a paragraph at the threshold in 87 of
 100 cases and its equals always; a passage mostly has several paragraphs.
 
+The paragraphs of a passage overlap but rarely reach its ends.  So each run of
+them is followed to both sides, word by word, as far as the text is like another
+occurrence; words that near-equal paragraphs have beyond it are left out.
+
 The first occurrence of a cluster (by document id and place) stays, the others
 are to be removed.  Null, empty and short texts have no paragraphs.  Rows that
 repeat a document id count as texts of their own with one id; rows without an
@@ -32,8 +36,17 @@ from kassaflow.sinks.stage import stage
 
 LENGTH, SPREAD, SHINGLE, SIMILAR = 26, 25, 5, 0.8
 BANDS, ROWS = 2, 2
-#: Keys that are sent to every executor, of 8 to 48 bytes each.
+#: Keys that are sent to every executor, of 8 to 56 bytes each.
 MOST_KEYS = 500_000
+#: Words beside a run of paragraphs that may belong to its passage: a repeat of more would have a paragraph of its own.
+MARGIN = 2 * SPREAD
+#: Words inside a run where the comparison starts, as near-equal paragraphs may differ in their last words.
+INSIDE = 10
+#: Surroundings that are sent to every executor, of ``4 * (INSIDE + MARGIN)`` bytes each.
+MOST_MARGINS = 50_000
+SPAN = ("start", "end", "removed", "cluster")
+#: Words to skip in either text where they differ, fewest first.
+SKIPS = ((1, 1), (0, 1), (1, 0), (2, 2), (0, 2), (2, 0), (1, 2), (2, 1))
 
 
 def paragraph_starts(words: np.ndarray) -> np.ndarray:
@@ -123,9 +136,9 @@ def _meetings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, ", ".join(f"{c} long" for c in names)).dropDuplicates(["digest", "other"])
 
 
-def _sent_if_few(keys: DataFrame) -> DataFrame:
+def _sent_if_few(keys: DataFrame, most: int = MOST_KEYS) -> DataFrame:
     """``keys`` for a join: sent to every executor if few, so that the other side, hot keys and all, need not move."""
-    return F.broadcast(keys) if keys.limit(MOST_KEYS + 1).count() <= MOST_KEYS else keys
+    return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys
 
 
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -177,21 +190,101 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = stage(_occurrences(docs).join(_sent_if_few(live), "digest").drop("digest"), "found")
     place = F.struct("id", "start", "end")
     first = found.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first.id != last.id or last.start >= first.end").drop("last")  # a text that overlaps itself is no repeat
+    first = first.where("first.id != last.id or last.start >= first.end")  # a text that overlaps itself is no repeat
     found = found.join(_sent_if_few(stage(first, "first")), "cluster").withColumn("removed", F.expr("id != first.id or start >= first.end"))
-    spans = found.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "removed", "cluster"))).alias("spans"))
-    return spans.select(F.col("id").alias(id_col), _merged("spans").alias("passages"))
+    other = F.when(F.col("removed"), F.col("first")).otherwise(F.col("last"))
+    runs = stage(_joined(found.withColumns({"head": other, "tail": other}), "head", "tail"), "runs")
+    whole = _joined(_followed(docs, runs))
+    passages = whole.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(*SPAN))).alias("all"))
+    # what has an earlier occurrence goes, also if some of its paragraphs are the first of their own cluster
+    inside = lambda p: F.exists("all", lambda q: q["removed"] & (q["start"] <= p["start"]) & (q["end"] >= p["end"]))
+    return passages.select(F.col("id").alias(id_col), F.filter("all", lambda p: p["removed"] | ~inside(p)).alias("passages"))
+
+
+def _joined(spans: DataFrame, *ends: str) -> DataFrame:
+    """Per document, spans that overlap and share a verdict joined to one; of ``ends``, the first span's head and the last one's tail."""
+    grouped = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct(*SPAN, *ends))).alias("spans"))
+    last = lambda done: F.element_at(done, -1)
 
+    def grown(done: F.Column, x: F.Column) -> F.Column:
+        old = last(done)
+        tail = [F.when(x["end"] > old["end"], x["tail"]).otherwise(old["tail"]).alias("tail")] if ends else []
+        return F.struct(old["start"].alias("start"), F.greatest(old["end"], x["end"]).alias("end"), x["removed"].alias("removed"),
+                        old["cluster"].alias("cluster"), *[old["head"].alias("head") for _ in tail], *tail)
+
+    def joined(verdict: bool) -> F.Column:
+        some = F.filter("spans", lambda x: x["removed"] == F.lit(verdict))
+        return F.aggregate(
+            some, F.slice(some, 1, 1),
+            lambda done, x: F.when(x["start"] <= last(done)["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(grown(done, x))))
+            .otherwise(F.concat(done, F.array(x))))
+
+    return grouped.select("id", F.inline(F.concat(joined(False), joined(True))))
+
+
+def shared_words(own: list[int], other: list[int]) -> int:
+    """Words at the start of ``own`` that ``other`` starts with too, one or two changed ones included where equal ones follow."""
+    i = j = 0
+    while True:
+        while i < len(own) and j < len(other) and own[i] == other[j]:
+            i, j = i + 1, j + 1
+        for a, b in SKIPS:
+            ahead = own[i + a : i + a + SHINGLE]
+            if len(ahead) == SHINGLE and ahead == other[j + b : j + b + SHINGLE]:
+                i, j = i + a, j + b
+                break
+        else:
+            return i
+
+
+def _followed(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Two halves for each of the ``runs`` of paragraphs, which reach as far to their side as the text is like the other occurrence."""
+    # a place is twice the start for what lies before it, and twice the end and one for what lies behind it
+    before, behind = (lambda c: F.col(c) * 2), (lambda c: F.col(c) * 2 + 1)
+    side = lambda own, key, at: F.struct(own.alias("place"), F.col(key).alias("other_id"), at.alias("other_place"))
+    edges = runs.select("id", *SPAN, F.explode(F.array(
+        side(before("start"), "head.id", before("head.start")), side(behind("end"), "tail.id", behind("tail.end")))).alias("x")).select("id", *SPAN, "x.*")
+    others = edges.select(F.col("other_id").alias("id"), F.col("other_place").alias("place")).distinct()
+    asked = edges.select("id", "place").union(others).groupBy("id").agg(F.collect_set("place").alias("places"))  # bounded by the text's own length
 
-def _merged(spans: str) -> F.Column:
-    """Sorted spans with those that overlap and share a verdict joined."""
-    last = lambda done: F.element_at(done, -1)
-    grown = lambda done, x: F.struct(last(done)["start"].alias("start"), F.greatest(last(done)["end"], x["end"]).alias("end"),
-                                     x["removed"].alias("removed"), last(done)["cluster"].alias("cluster"))
-    return F.aggregate(
-        spans, F.slice(spans, 1, 1),
-        lambda done, x: F.when((x["start"] <= last(done)["end"]) & (x["removed"] == last(done)["removed"]),
-                               F.concat(F.slice(done, 1, F.size(done) - 1), F.array(grown(done, x)))).otherwise(F.concat(done, F.array(x))))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for key, places, text in zip(*(batch.column(c).to_pylist() for c in ("id", "places")), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
+                words, first, end, _ = hash_texts([text])
+                points = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
+                words, first, end = words.astype(np.uint32), points[first].astype(np.uint32), points[end].astype(np.uint32)
+                for place in places:
+                    w = int(np.searchsorted(first, place // 2))
+                    if place % 2:
+                        some = slice(max(0, w - INSIDE), w + MARGIN)
+                        near, reach = words[some], end[some]
+                    else:
+                        some = slice(max(0, w - MARGIN), w + INSIDE)
+                        near, reach = words[some][::-1], first[some][::-1]
+                    out.append((key, place, near.tobytes(), reach.tobytes()))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], names=["id", "place", "near", "reach"])
+
+    asked = stage(asked, "edges")
+    docs = docs.join(_sent_if_few(asked.select("id")), "id", "left_semi")
+    margins = stage(docs.join(asked, "id").select("id", "places", "text").mapInArrow(cut, "id long, place long, near binary, reach binary"), "margins")
+    theirs = margins.join(others, ["id", "place"], "left_semi").select(
+        F.col("id").alias("other_id"), F.col("place").alias("other_place"), F.col("near").alias("other_near"))
+    pairs = edges.join(_sent_if_few(theirs, MOST_MARGINS), ["other_id", "other_place"]).join(margins, ["id", "place"])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, end = (batch.column(c).to_numpy() for c in ("start", "end"))
+            middle, behind = (start + end) // 2, batch.column("place").to_numpy() % 2 == 1
+            start, end = np.where(behind, middle, start), np.where(behind, end, middle)
+            for i, (place, near, other, reach) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("place", "near", "other_near", "reach")), strict=True)):
+                n = shared_words(np.frombuffer(near, np.uint32).tolist(), np.frombuffer(other, np.uint32).tolist())
+                if n:
+                    (end if place % 2 else start)[i] = np.frombuffer(reach, np.uint32)[n - 1]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(start), pa.array(end), batch.column("removed"), batch.column("cluster")], names=["id", *SPAN])
+
+    return pairs.select("id", *SPAN, "place", "near", "other_near", "reach").mapInArrow(grow, "id long, start long, end long, removed boolean, cluster long")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_repeated_passage_is_found_where_it_was_pasted(spark):
     assert rows[2][1][p.start : p.end] in passage
 
 
+def test_repeated_passages_are_whole(spark):
+    rng = random.Random(6)
+    passages = [some_text(rng, rng.choice((50, 70, 200))) for _ in range(20)]
+    rows = [(20 * k + i, f"é {some_text(rng, 40)} {p} {some_text(rng, 40)}") for k in range(3) for i, p in enumerate(passages)]
+    rows += [(100 + i, p) for i, p in enumerate(passages[:5])]  # nothing but the passage
+    found = {r.doc_id: r.passages for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [(t[p.start : p.end], p.removed) for p in found[i]] for i, t in rows} == {i: [(passages[i % 20], i >= 20)] for i, _ in rows}
+
+
 def test_leaks_with_edits(spark):
     rng = random.Random(4)
     items = [some_text(rng, 30) for _ in range(5)] + ["short", None]
