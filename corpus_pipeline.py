@@ -28,8 +28,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    """Documents without passages of the benchmark; below 20 characters these are everyday phrases."""
+    return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), shortest=20)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ bands of diagonals; only regions that reach the bound are aligned with the item,
 again within the band.
 
 Case, punctuation and white space don't count.  Items shorter than ``SHORTEST``
-characters are common phrases and are ignored, as are null ones; null and empty
-texts hold nothing.  The benchmark is taken in blocks of bounded size, each
+characters are found where they stand unchanged, as whole words.  Null items and
+those without letters or digits are ignored; null and empty texts hold nothing.  The benchmark is taken in blocks of bounded size, each
 compared with all texts.  Rows that repeat a document or an item give their
 findings again.  Other columns are ignored.
 """
@@ -39,7 +39,10 @@ for _c in range(256):
 
 
 class Items(NamedTuple):
-    """A block of the benchmark: ids, plain characters and budgets, and its q-grams in order of hash."""
+    """A block of the benchmark: ids, plain characters and budgets, and its q-grams in order of hash.
+
+    Short items come last in ``ids``; ``short`` has their numbers by text, ``short_hashes`` their hashes by length.
+    """
 
     ids: list[int]
     plain: list[np.ndarray]
@@ -49,6 +52,8 @@ class Items(NamedTuple):
     item: np.ndarray
     at: np.ndarray
     known: np.ndarray
+    short: dict[bytes, list[int]]
+    short_hashes: dict[int, np.ndarray]
 
 
 def plain_bytes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -63,31 +68,40 @@ def plain_bytes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return b[at], at
 
 
-def gram_hashes(b: np.ndarray) -> np.ndarray:
-    """Hash of every run of ``Q`` bytes."""
-    if len(b) < Q:
+def gram_hashes(b: np.ndarray, q: int = Q) -> np.ndarray:
+    """Hash of every run of ``q`` bytes."""
+    if len(b) < q:
         return np.zeros(0, np.uint64)
     base, h, size = 0x100000001B3, b.astype(np.uint64) + np.uint64(1), 1
     parts = {1: h}
-    while size * 2 <= Q:
+    while size * 2 <= q:
         h = h[:-size] * np.uint64(pow(base, size, 1 << 64)) + h[size:]
         size *= 2
         parts[size] = h
-    n, done, out = len(b) - Q + 1, 0, np.zeros(len(b) - Q + 1, np.uint64)
+    n, done, out = len(b) - q + 1, 0, np.zeros(len(b) - q + 1, np.uint64)
     for size in sorted(parts, reverse=True):
-        if done + size <= Q:
+        if done + size <= q:
             out = out * np.uint64(pow(base, size, 1 << 64)) + parts[size][done : done + n]
             done += size
     return mix(out)
 
 
-def make_items(rows: list[tuple[int, str]]) -> Items:
-    ids, plain = [], []
+def make_items(rows: list[tuple[int, str]], shortest: int = 1) -> Items:
+    """The items of at least ``shortest`` characters."""
+    ids, plain, brief = [], [], []
     for key, text in rows:
         b = plain_bytes(text.strip().encode())[0]
-        if len(b) >= SHORTEST:
+        if len(b) >= max(SHORTEST, shortest):
             ids.append(key)
             plain.append(b)
+        elif len(words := b.tobytes().strip()) >= max(1, shortest):
+            brief.append((key, words))
+    short, by_size = {}, {}
+    for i, (_, words) in enumerate(brief, len(ids)):
+        short.setdefault(words, []).append(i)
+    for words in short:
+        by_size.setdefault(len(words), []).append(gram_hashes(np.frombuffer(words, np.uint8), len(words)))
+    ids += [key for key, _ in brief]
     sizes = np.array([len(b) for b in plain], np.int64)
     budget = np.floor(EDITS * sizes).astype(np.int64)
     grams = [gram_hashes(b) for b in plain]
@@ -97,7 +111,7 @@ def make_items(rows: list[tuple[int, str]]) -> Items:
     order = np.argsort(grams, kind="stable")
     known = np.zeros(SLOTS, bool)
     known[(grams % np.uint64(SLOTS)).astype(np.int64)] = True
-    return Items(ids, plain, budget, sizes - Q + 1 - Q * budget, grams[order], item[order], at[order], known)
+    return Items(ids, plain, budget, sizes - Q + 1 - Q * budget, grams[order], item[order], at[order], known, short, {n: np.concatenate(h) for n, h in by_size.items()})
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray, budget: int) -> int:
@@ -148,9 +162,25 @@ def find_in(b: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
         yield i, start, end, edits
 
 
+def find_short(b: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(item number, start, end, 0) of the short items that plain bytes hold as whole words."""
+    padded = np.concatenate([[32], b, [32]]).astype(np.uint8)
+    for begin in range(0, len(b) if items.short else 0, PIECE):
+        part = padded[begin : begin + PIECE + SHORTEST + 1]
+        words = np.flatnonzero(part[:PIECE] == 32) + 1
+        for size, hashes in items.short_hashes.items():
+            whole = words[words + size < len(part)]
+            whole = whole[part[whole + size] == 32]
+            for at in whole[np.isin(gram_hashes(part, size)[whole], hashes)].tolist():
+                for i in items.short.get(part[at : at + size].tobytes(), ()):
+                    yield i, begin + at - 1, begin + at - 1 + size, 0
+
+
 def _scan(text: bytes, items: Items, longest: int) -> Iterator[tuple[int, int, int, int]]:
     """Findings in one text, which is read in pieces that overlap by more than an item."""
     b, at = plain_bytes(text)
+    for i, start, end, edits in find_short(b, items):
+        yield i, int(at[start]), int(at[end - 1]) + 1, edits
     seen = set()
     for begin in range(0, max(1, len(b)), PIECE):
         for i, start, end, edits in find_in(b[begin : begin + PIECE + 2 * longest], items):
@@ -160,16 +190,16 @@ def _scan(text: bytes, items: Items, longest: int) -> Iterator[tuple[int, int, i
                 yield i, int(at[begin + start]), int(at[begin + end - 1]) + 1, edits
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, shortest: int = 1) -> Iterator[Items]:
     held, size = [], 0
     for row in benchmark.toLocalIterator():
         if row[0] is not None and row[1]:
             held.append((row[0], row[1]))
             size += len(row[1])
         if size >= BLOCK_CHARS:
-            yield make_items(held)
+            yield make_items(held, shortest)
             held, size = [], 0
-    yield make_items(held)
+    yield make_items(held, shortest)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -186,7 +216,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 ids = batch.column("doc_id").to_pylist()
                 for first, _, texts in text_slices(batch, "text"):
                     for n, text in enumerate(texts):
-                        for i, start, end, edits in _scan(text, items, longest) if len(text) >= SHORTEST and items.ids else ():
+                        for i, start, end, edits in _scan(text, items, longest) if items.ids else ():
                             a = len(text[:start].decode("utf-8", "ignore"))
                             out.append((ids[first + n], items.ids[i], a, a + len(text[start:end].decode("utf-8", "ignore")), edits))
                 yield pa.RecordBatch.from_arrays([pa.array([o[j] for o in out], k) for j, k in enumerate(kinds.values())], names=list(kinds))
@@ -196,10 +226,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(compare, _blocks(benchmark.select(F.col("item_id").cast("long"), "text"))))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage of at least ``shortest`` characters."""
     schema = docs.schema
-    for items in _blocks(benchmark.select(F.col("item_id").cast("long"), "text")):
+    for items in _blocks(benchmark.select(F.col("item_id").cast("long"), "text"), shortest):
         docs = docs.mapInArrow(_dropper(items), schema)
     return docs
 
@@ -210,7 +240,7 @@ def _dropper(items: Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, texts in text_slices(batch, "text"):
-                clean = [not items.ids or len(t) < SHORTEST or next(_scan(t, items, longest), None) is None for t in texts]
+                clean = [not items.ids or next(_scan(t, items, longest), None) is None for t in texts]
                 yield batch.slice(first, end - first).filter(pa.array(clean, pa.bool_()))
 
     return run

@@ -104,11 +104,20 @@ def test_leaks_with_edits(spark):
     rows = [(0, some_text(rng, 80) + items[0]), (1, "é " * 20 + changed + some_text(rng, 9)), (2, some_text(rng, 200)), (3, None), (4, "short")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()} == {(0, 0), (1, 1)}
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()} == {(0, 0), (1, 1), (4, 5)}
     assert {r.doc_id for r in benchmark_leaks.without_leaks(docs, items).collect()} == {2, 3, 4}
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["é Q: what is the  capital of France? Paris", "what is the capital of Frances", "So: 7 x 8?", "17 x 8", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "7 x 8"), (3, "?!")], "item_id long, text string")
+    found = [(r.doc_id, r.item_id, texts[r.doc_id][r.start : r.end], r.edits) for r in benchmark_leaks.find_leaks(docs, items).collect()]
+    assert sorted(found) == [(0, 1, "what is the  capital of France", 0), (2, 2, "7 x 8", 0)]
+    assert {r.doc_id for r in benchmark_leaks.without_leaks(docs, items, 20).collect()} == {1, 2, 3, 4}
+
+
 def test_secrets_are_found_and_masked(spark):
     # made-up credentials
     key, rng = "0123456789abcdef" * 2, random.Random(1)
