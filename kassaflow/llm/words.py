@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-_CHUNK = 1 << 20
+_CHUNK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 SEPARATOR = np.zeros(256, bool)
@@ -33,6 +33,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+#: The same with capitals as letters of their own.
+CASED = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 #: Powers of the base and of its inverse for whole chunks, made once a process.
 _POWERS: dict[int, np.ndarray] = {}
@@ -46,20 +48,21 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-def _hash_chunk(b: np.ndarray, separator: np.ndarray, prefixes: tuple[int, ...]) -> tuple[np.ndarray, ...]:
+def _hash_chunk(b: np.ndarray, separator: np.ndarray, prefixes: tuple[int, ...], letters: np.ndarray) -> tuple[np.ndarray, ...]:
     gap = np.ones(len(b) + 2, np.int8)
     gap[1:-1] = separator[b]
     edge = np.flatnonzero(np.diff(gap))
     starts, ends = edge[::2], edge[1::2]
     total = np.zeros(len(b) + 1, np.uint64)
-    np.cumsum(_BYTE[b] * _power_table(_BASE, len(b)), out=total[1:])
+    np.cumsum(letters[b] * _power_table(_BASE, len(b)), out=total[1:])
     down = _power_table(_INVERSE, len(b))[starts]
     cuts = [ends, *(np.minimum(starts + n, ends) for n in prefixes)]
     hashes = [mix((total[cut] - total[starts]) * down) for cut in cuts]
     return hashes[0] if not prefixes else np.stack(hashes, 1), starts, ends
 
 
-def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, prefixes: tuple[int, ...] = (),
+               letters: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end byte of every word; works in chunks, so long texts stay cheap.
 
     With ``prefixes``, a row of hashes per word: the word's own and those of its
@@ -75,7 +78,7 @@ def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, prefixes: tuple[i
                 end = min(len(b), end + _CHUNK)
                 cut = np.flatnonzero(separator[b[at:end]])
             end = at + int(cut[-1]) + 1 if len(cut) and end < len(b) else end
-        h, s, e = _hash_chunk(b[at:end], separator, prefixes)
+        h, s, e = _hash_chunk(b[at:end], separator, prefixes, letters)
         parts.append((h, s + at, e + at))
         at = end
     if not parts:
@@ -83,7 +86,7 @@ def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, prefixes: tuple[i
     return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iterator[tuple[int, int, list[bytes]]]:
+def text_slices(batch: pa.RecordBatch, column: str, size: int = 1 << 19) -> Iterator[tuple[int, int, list[bytes]]]:
     """(first row, end row, texts as bytes) for runs of rows of about ``size`` bytes; null texts are empty."""
     texts = batch.column(column).cast(pa.binary()).to_pylist()
     first, held = 0, 0
@@ -96,9 +99,10 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = 1 << 21) -> Iter
         yield first, len(texts), [x or b"" for x in texts[first:]]
 
 
-def hash_texts(texts: list[bytes], separator: np.ndarray = SEPARATOR, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_texts(texts: list[bytes], separator: np.ndarray = SEPARATOR, prefixes: tuple[int, ...] = (),
+               letters: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of several texts at once: hashes, starts and ends in the texts joined by one byte, and the first word of each text."""
-    h, s, e = hash_words(b"\n".join(texts), separator, prefixes)
+    h, s, e = hash_words(b"\n".join(texts), separator, prefixes, letters)
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
     return h, s, e, np.searchsorted(s, begins)
 
