@@ -30,6 +30,8 @@ from kassaflow.llm.words import mix, text_slices
 TOP = 400
 #: Texts that a language's profile is made of at most, the first by hash of their id, and characters read of each.
 SAMPLE, SAMPLE_CHARS = 1_000, 20_000
+#: Tasks among which the rows of one language are dealt to find that sample.
+PARTS = 256
 UNKNOWN = "und"
 HASH_BITS = 44
 _FOLDED: list[np.ndarray] = []
@@ -86,8 +88,11 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Profiles of the languages that ``docs`` name; rows without one are left out."""
     docs = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("language"), F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
-    nth = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
-    some = docs.select("language", "id").withColumn("nth", nth).where(F.col("nth") <= SAMPLE).select("language", "id").distinct()
+    some = docs.select("language", "id", F.xxhash64("id").alias("place"), F.pmod(F.hash("id"), F.lit(PARTS)).alias("part"))
+    for key in (("language", "part"), ("language",)):  # a language may hold most rows
+        nth = F.row_number().over(Window.partitionBy(*key).orderBy("place", "id"))
+        some = some.withColumn("nth", nth).where(F.col("nth") <= SAMPLE)
+    some = some.select("language", "id").distinct()
 
     def rank(rows: pd.DataFrame) -> pd.DataFrame:
         _, key, ranks = letter_groups(["\n".join(rows["text"].sort_values()).encode()])
