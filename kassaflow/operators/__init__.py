@@ -8,7 +8,7 @@ from kassaflow.operators.lookup import (
     latest_by_key,
     lookup,
 )
-from kassaflow.operators.ranking import ordered_prefix_offsets, position_in_group, run_numbers
+from kassaflow.operators.ranking import group_parts, in_order, ordered_prefix_offsets, position_in_group, run_numbers, with_parts
 from kassaflow.operators.reshape import (
     align_to_columns,
     date_range_days,
@@ -26,6 +26,8 @@ __all__ = [
     "date_range_days",
     "earliest_by_key",
     "forward_fill",
+    "group_parts",
+    "in_order",
     "latest_by_key",
     "lookup",
     "ordered_prefix_offsets",
@@ -33,4 +35,5 @@ __all__ = [
     "position_in_group",
     "run_numbers",
     "wide_to_long",
+    "with_parts",
 ]

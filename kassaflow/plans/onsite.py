@@ -16,8 +16,8 @@ Each report file (``source_file``) is one settlement run.  The job
    rejects beside them, and the total per file.
 
 Lookups are broadcast joins of size-checked sheets; positions and invoice
-numbers use the bucketed numbering of ``kassaflow.operators.ranking`` so a
-dominant store never lands in one task.
+numbers come from one sorted pass over the lines and a small table of runs
+(``kassaflow.operators.ranking``), so a dominant store never lands in one task.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from kassaflow.functions.dates import calendar_columns, iso_week_monday, plain_week_monday, report_date, week_text
 from kassaflow.functions.numbers import finite_or_zero, is_bad_number, locale_number, number_text, round_half_even
 from kassaflow.operators.lookup import complete_pairs, latest_by_key, lookup
-from kassaflow.operators.ranking import position_in_group, run_numbers
+from kassaflow.operators.ranking import group_parts, in_order, run_numbers, with_parts
 from kassaflow.operators.rules import Rule, apply_rules
 from kassaflow.plans.defaults import AS_OF_DATE, LAST_ID, ONSITE_VAT
 from kassaflow.plans.onsite_rules import settlement_rules
@@ -70,10 +70,6 @@ CLEAN_COLUMNS = [
     "tax_code_id", "split_month", "amount", "unit_price",
 ]
 
-# Rows per numbering bucket inside one (file, segment, store, day) group.
-LINE_BUCKET = 4096
-_NULL_DAY = 2**31 - 1
-
 
 @dataclass
 class OnsiteInputs:
@@ -235,16 +231,12 @@ def numbered_lines(patched: DataFrame, last_id: int = LAST_ID) -> DataFrame:
             F.lit(1),
         ).otherwise(F.lit(0)),
     ).drop("_second_key")
-    day_key = F.coalesce(F.datediff(F.col("sale_date"), F.lit(dt.date(1970, 1, 1))), F.lit(_NULL_DAY))
-    positioned = position_in_group(
-        with_segment,
-        group=["source_file", "segment", "store"],
-        order=[F.col("sale_date").asc_nulls_last(), F.col("line_no")],
-        buckets=[day_key, F.floor(F.col("line_no") / F.lit(LINE_BUCKET))],
-    )
-    kept = positioned.where(billable())
-    runs = run_numbers(
-        kept,
+    run = ["source_file", "segment", "store"]
+    ordered = in_order(with_segment, run, [F.col("sale_date").asc_nulls_last(), F.col("line_no")])
+    runs = stage(group_parts(ordered, run, file_received_at=F.min("file_received_at"), billable=F.count_if(billable())), "onsite-runs")
+    # only the runs are numbered, never their lines
+    numbers = run_numbers(
+        runs.where("billable > 0"),
         file_key="source_file",
         file_order=["file_received_at", "source_file"],
         file_bucket=F.trunc(F.col("file_received_at"), "month"),
@@ -252,7 +244,8 @@ def numbered_lines(patched: DataFrame, last_id: int = LAST_ID) -> DataFrame:
         run_value="store",
         last_id=last_id,
     )
-    return kept.join(runs, ["source_file", "segment", "store"], "inner")
+    runs = stage(runs.drop("file_received_at", "billable").join(numbers, run), "onsite-runs")
+    return with_parts(ordered.where(billable()), runs, run)
 
 
 INVOICE_LINE_COLUMNS = [

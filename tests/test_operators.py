@@ -20,9 +20,7 @@ def test_position_in_group_equals_row_number(spark):
         rows.append((group, day, i))
     df = spark.createDataFrame(rows, "g string, day int, n int")
     order = [F.col("day").asc_nulls_last(), F.col("n")]
-    got = position_in_group(
-        df, ["g"], order, [F.coalesce("day", F.lit(10**6)), F.floor(F.col("n") / 64)], out="pos"
-    )
+    got = position_in_group(df.repartition(5), ["g"], order, out="pos")
     naive = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1)
     assert_same_rows(got.select("g", "day", "n", "pos").collect(), naive.select("g", "day", "n", "pos").collect())
 
