@@ -35,6 +35,8 @@ from kassaflow.operators.ranking import group_parts, in_order, run_numbers, with
 from kassaflow.operators.rules import Rule, apply_rules
 from kassaflow.plans.defaults import AS_OF_DATE, LAST_ID, ONSITE_VAT
 from kassaflow.plans.onsite_rules import settlement_rules
+from kassaflow.session import new_work_dir
+from kassaflow.sinks.csv import write_csv_per_file, write_semicolon_csv
 from kassaflow.sinks.stage import stage
 from kassaflow.sources.tables import read_lines, read_table
 
@@ -364,9 +366,21 @@ def file_totals(kept: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- query-level jobs
 
 
-def onsite_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed and enriched on-site lines, one per (source_file, line_no)."""
-    return clean_lines(read_onsite_inputs(spark, data_dir)).select(*CLEAN_COLUMNS)
+def write_quarantine(inputs: OnsiteInputs, out_dir: str) -> None:
+    """Write the lines whose amount or quantity can't be read to ``out_dir/unreadable``."""
+    write_semicolon_csv(quarantine_lines(parse_lines(inputs.raw)), f"{out_dir}/unreadable", ["source_file", "line_no"])
+
+
+def write_rejects(patched: DataFrame, out_dir: str) -> None:
+    """Write the lines that can't be invoiced to ``out_dir/rejects``."""
+    write_semicolon_csv(reject_lines(patched), f"{out_dir}/rejects", ["source_file", "line_no"])
+
+
+def onsite_clean_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed and enriched on-site lines, one per (source_file, line_no); unreadable ones are written beside them."""
+    inputs = read_onsite_inputs(spark, data_dir)
+    write_quarantine(inputs, out_dir or new_work_dir(spark, "onsite-clean"))
+    return clean_lines(inputs).select(*CLEAN_COLUMNS)
 
 
 def locale_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,9 +430,10 @@ def rule_patch_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def onsite_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot be invoiced and which attributes they miss."""
-    patched = patch_lines(clean_lines(read_onsite_inputs(spark, data_dir)))
+def onsite_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that cannot be invoiced and which attributes they miss; they are written too."""
+    _, patched = patched_lines(spark, data_dir)
+    write_rejects(patched, out_dir or new_work_dir(spark, "onsite-invoices"))
     return reject_lines(patched)
 
 
@@ -428,10 +443,14 @@ def split_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_split(patched)
 
 
-def onsite_invoice_lines(spark: SparkSession, data_dir: str, last_id: int = LAST_ID) -> DataFrame:
-    """Kept on-site lines with segment, position and invoice number."""
-    _, kept = kept_lines(spark, data_dir, last_id)
-    return kept.select(*INVOICE_LINE_COLUMNS)
+def onsite_invoice_lines(spark: SparkSession, data_dir: str, last_id: int = LAST_ID, out_dir: str | None = None) -> DataFrame:
+    """Kept on-site lines with segment, position and invoice number, written as one CSV per report file with the rejects beside them."""
+    _, patched = patched_lines(spark, data_dir)
+    kept = stage(numbered_lines(patched, last_id), "onsite-kept").select(*INVOICE_LINE_COLUMNS)
+    out_dir = out_dir or new_work_dir(spark, "onsite-invoices")
+    write_csv_per_file(kept, f"{out_dir}/invoice_lines", "source_file", ["external_id", "position"])
+    write_rejects(patched, out_dir)
+    return kept
 
 
 def onsite_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -538,6 +557,42 @@ def id_name_translate(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.select("location_ns", checked.cast("bigint").alias("internal_id"))
 
 
+#: Names that fit into one map, which travels to every task.
+MOST_NAMES = 200_000
+
+
+def name_maps(stores: DataFrame) -> DataFrame:
+    """One row with the ledger names of location ids (``names``) and the ids of names (``ids``).
+
+    A pair counts where the sheet names it first; of several names of an id, and of
+    several ids of a name, the last holds.
+    """
+    pairs = stores.where("internal_id is not null and location_ns is not null").groupBy("internal_id", "location_ns").agg(F.min("sheet_row").alias("sheet_row"))
+    if pairs.limit(MOST_NAMES + 1).count() > MOST_NAMES:
+        raise ValueError(f"more than {MOST_NAMES} location names; join lists of this size row by row")
+
+    def mapped(key: str, value: str) -> DataFrame:
+        return latest_by_key(pairs, [key], [value]).agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias("m"))
+
+    return mapped("internal_id", "location_ns").withColumnRenamed("m", "names").crossJoin(mapped("location_ns", "internal_id").withColumnRenamed("m", "ids"))
+
+
+def translated(values: str | Column, names: str | Column, what: str) -> Column:
+    """``values``, an array, looked up one by one in the map ``names``; the job stops at one that isn't there."""
+    missing = lambda x: F.raise_error(F.concat(F.lit(f"unknown {what}: "), F.coalesce(x.cast("string"), F.lit("null"))))
+    found = lambda x: F.when(x.isNotNull(), F.try_element_at(names, x))
+    return F.transform(values, lambda x: F.coalesce(found(x), missing(x)))
+
+
+def location_list_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the ids of its ledger locations, their names, and the ids of these names."""
+    stores = read_table(spark, data_dir, "store_master")
+    lists = stores.where("customer_code_name is not null and location_ns is not null and internal_id is not null").groupBy("customer_code_name").agg(
+        F.sort_array(F.collect_set("internal_id")).alias("location_ids"))
+    named = lists.crossJoin(F.broadcast(name_maps(stores))).withColumn("location_names", translated("location_ids", F.col("names"), "location id"))
+    return named.select("customer_code_name", "location_ids", "location_names", translated("location_names", F.col("ids"), "location name").alias("ids_of_names"))
+
+
 def distinct_sorted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger locations that received invoice lines, numbered in code-point order."""
     _, kept = billable_lines(spark, data_dir)
@@ -587,8 +642,6 @@ def settle_onsite_run(
     lines beside them, and the per-file totals to ``out_dir/totals``.
     Returns the written invoice lines.
     """
-    from kassaflow.sinks.csv import write_csv_per_file, write_semicolon_csv
-
     inputs, patched = patched_lines(spark, data_dir)
     kept = stage(numbered_lines(patched, last_id), "onsite-kept")
     lines = delivery_addresses(due_dates(week_texts(kept, as_of), inputs.customers, as_of), inputs.stores)
@@ -596,14 +649,12 @@ def settle_onsite_run(
     lines = stage(lines.select(*SETTLEMENT_COLUMNS), "onsite-invoice-lines")
     day_first = {c: F.date_format(c, "dd.MM.yyyy") for c in ("invoice_date", "due_date")}
     write_csv_per_file(lines.withColumns(day_first), f"{out_dir}/invoice_lines", "source_file", ["external_id", "position", "line_no"])
-    write_semicolon_csv(reject_lines(patched), f"{out_dir}/rejects", ["source_file", "line_no"])
-    write_semicolon_csv(quarantine_lines(parse_lines(inputs.raw)), f"{out_dir}/unreadable", ["source_file", "line_no"])
+    write_rejects(patched, out_dir)
+    write_quarantine(inputs, out_dir)
     write_semicolon_csv(file_totals(kept), f"{out_dir}/totals", ["source_file"])
     return lines
 
 
 def onsite_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole on-site job; its files go to a fresh folder under the checkpoint folder."""
-    from kassaflow.session import new_work_dir
-
     return settle_onsite_run(spark, data_dir, new_work_dir(spark, "onsite-invoices"))
