@@ -42,6 +42,10 @@ ADJUSTMENT_RECORD_TYPE = "opening costs"
 MONTH_END_COLUMN = re.compile(r"^d_[0-9]{2}_[0-9]{2}_[0-9]{4}$")
 NO_LOCATION = 85
 
+# Days in whose months the ledger report starts and ends by default.
+FINANCE_REPORT_START = dt.date(2022, 11, 15)
+FINANCE_REPORT_END = dt.date(2024, 2, 10)
+
 # First digit of an account number and the part of the statement it belongs to.
 STATEMENT_PARTS = {"sales": ["3"], "material": ["4"], "staff": ["5"], "other": ["6", "7", "8"]}
 # Percent of sales above which a cost is too high.
@@ -218,6 +222,22 @@ def finance_fi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_finance(_sheet(spark, data_dir), new_work_dir(spark, "finance-warehouse")).select(*FINANCE_COLUMNS)
 
 
+def finance_months(table: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    """Ledger rows of the chosen locations (all when not given) with the first day of their month and its quarter."""
+    rows = table if ids is None else table.where(F.col("location_id").isin(ids))
+    quarter = F.expr("(month - 1) div 3 + 1").cast("int")
+    return rows.select("account_id", "amount", "year", "month", "location_id", F.make_date("year", "month", F.lit(1)).alias("month_start"), quarter.alias("quarter"))
+
+
+def finance_report_read(
+    spark: SparkSession, data_dir: str, ids: list[int] | None = None, start: dt.date = FINANCE_REPORT_START, end: dt.date = FINANCE_REPORT_END
+) -> DataFrame:
+    """The ledger of the chosen locations in the months from that of ``start`` to that of ``end``; only the files of these are read."""
+    warehouse = new_work_dir(spark, "finance-warehouse")
+    load_finance(_sheet(spark, data_dir), warehouse)
+    return finance_months(period_rows(spark, f"{warehouse}/financial_data", start=start, end=end), ids)
+
+
 def finance_fi_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sheets as opening-cost adjustments (negated amounts) into a fresh adjustment table."""
     sheet = _sheet(spark, data_dir)

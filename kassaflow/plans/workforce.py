@@ -246,17 +246,19 @@ def purchases_against_bills(purchases: DataFrame, bills: DataFrame) -> DataFrame
 
 def load_once(
     rows: DataFrame, files: DataFrame, target: str, columns: list[str], warehouse_dir: str,
-    as_of: dt.datetime = AS_OF_TIME, aside: DataFrame | None = None,
+    as_of: dt.datetime = AS_OF_TIME, aside: DataFrame | None = None, start: dt.date | None = None, end: dt.date | None = None,
 ) -> DataFrame:
-    """Append the rows of each new file in ``files`` to ``target``; returns the target table.
+    """Append the rows of each new file in ``files`` to ``target``, laid out by month.
+
+    Returns the target table, or its months from ``start`` to ``end``.
 
     ``aside`` are the rows that can't be loaded; they replace ``quarantine/<target>``.
     """
     if aside is not None:
         aside.write.mode("overwrite").parquet(f"{warehouse_dir}/quarantine/{target}")
     table, ledger = f"{warehouse_dir}/{target}", f"{warehouse_dir}/ledger"
-    append_new_files(rows, files, "file_name", table, ledger, target, as_of, columns)
-    return loaded_rows(rows.sparkSession, table, ledger, target).select(*columns)
+    append_new_files(rows, files, "file_name", table, ledger, target, as_of, columns, month="date")
+    return loaded_rows(rows.sparkSession, table, ledger, target, start, end).select(*columns)
 
 
 # ---------------------------------------------------------------- query-level jobs
@@ -274,10 +276,12 @@ def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_invoice_rows(read_lines(spark, data_dir, "vendor_invoice_rows"), read_table(spark, data_dir, "account_types"))
 
 
-def shift_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the work-shift exports into a fresh shift table, each file once."""
+def shift_ingest(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Load the work-shift exports into a fresh shift table, each file once; with ``start`` and ``end``, only their months are read back."""
     raw, stores = read_lines(spark, data_dir, "shift_rows"), read_table(spark, data_dir, "store_master")
-    return load_once(shift_rows(raw, stores), raw, "workshift_data", SHIFT_COLUMNS, new_work_dir(spark, "shift-warehouse"), aside=shift_rows(raw, stores, dated=False))
+    return load_once(
+        shift_rows(raw, stores), raw, "workshift_data", SHIFT_COLUMNS, new_work_dir(spark, "shift-warehouse"),
+        aside=shift_rows(raw, stores, dated=False), start=start, end=end)
 
 
 def purchase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +350,7 @@ def shift_report_read(
     end: dt.date = SHIFT_REPORT_END,
 ) -> DataFrame:
     """Shifts of the chosen locations within [start, end] with calendar columns."""
-    rows = _shifts(spark, data_dir).where(F.col("date").between(F.lit(start), F.lit(end)))
+    rows = shift_ingest(spark, data_dir, start, end).where(F.col("date").between(F.lit(start), F.lit(end)))
     if ids is not None:
         rows = rows.where(F.col("location_internal_id").isin(ids))
     cols = ["employee_id", "job_title", "hour", "hour_type", "location_internal_id", "date"]

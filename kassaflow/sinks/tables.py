@@ -11,7 +11,8 @@ as it was, and the next attempt starts over:
   step, and a load without rows for a period empties it.
 
 Files are not partitions: a large file spreads over many tasks, and small ones
-share an output file.
+share an output file.  A load can lay out its rows by month, in folders named by
+``MONTH``; who asks for a range of months then reads the files of these alone.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: First day of the month that a folder holds.
+MONTH = "month_start"
 LEDGER_SCHEMA = "target string, file_name string, rows_loaded long, loaded_at timestamp, load string"
 
 
@@ -37,15 +40,33 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
-def write_load(rows: DataFrame, table_path: str) -> str:
-    """Write ``rows`` as a new load, in evenly sized files; later loads have greater names."""
+def write_load(rows: DataFrame, table_path: str, month: Column | None = None) -> str:
+    """Write ``rows`` as a new load, in evenly sized files, by ``month`` if given; later loads have greater names."""
     load = f"at-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    rows.hint("rebalance").write.parquet(f"{table_path}/load={load}")
+    path = f"{table_path}/load={load}"
+    if month is None:
+        rows.hint("rebalance").write.parquet(path)
+    else:  # a month with most rows spreads over several files
+        rows = rows.withColumn(MONTH, F.trunc(month, "month"))
+        rows.limit(0).write.mode("overwrite").parquet(f"{table_path}-columns")  # a load without rows has no month and so no file
+        rows.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(path)
     return load
 
 
-def _of_load(spark: SparkSession, table_path: str, load: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/load={load}")
+def _all_loads(spark: SparkSession, table_path: str, load: str = "") -> DataFrame:
+    """The rows of all loads, or of one, counted or not."""
+    path = f"{table_path}/load={load}" if load else table_path
+    try:
+        columns = spark.read.parquet(f"{table_path}-columns").schema
+    except AnalysisException:
+        return spark.read.parquet(path)
+    return spark.read.schema(columns if load else columns.add("load", "string")).parquet(path)
+
+
+def in_months(start: dt.date | None, end: dt.date | None) -> Column:
+    """Whether a row's folder may hold days from ``start`` to ``end``, each open if not given."""
+    first = F.lit(True) if start is None else F.col(MONTH) >= F.lit(start.replace(day=1))
+    return first if end is None else first & (F.col(MONTH) <= F.lit(end))
 
 
 def _record_files(files: DataFrame, counts: DataFrame, ledger_path: str, target: str, loaded_at: dt.datetime, load: str) -> None:
@@ -68,9 +89,12 @@ def append_new_files(
     target: str,
     loaded_at: dt.datetime,
     columns: Sequence[str],
+    month: str | None = None,
 ) -> DataFrame:
     """Append the rows of files not yet in the ledger; returns (file_name, rows_added) of those files.
 
+    With ``month``, a date among ``columns``, the rows are laid out by its month.
+
     ``files`` holds every delivered file in ``file_col``, so that one without rows
     to keep is recorded too.
     """
@@ -78,19 +102,24 @@ def append_new_files(
     ledger = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where(F.col("target") == target)
     seen = ledger.select("file_name").distinct()
     fresh = rows.select(*columns, F.col(file_col).alias("_file"))
-    load = write_load(fresh.join(seen.withColumnRenamed("file_name", "_file"), "_file", "left_anti"), table_path)
-    counts = _of_load(spark, table_path, load).groupBy(F.col("_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    load = write_load(fresh.join(seen.withColumnRenamed("file_name", "_file"), "_file", "left_anti"), table_path, None if month is None else F.col(month))
+    counts = _all_loads(spark, table_path, load).groupBy(F.col("_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_loaded"))
     new_files = files.select(F.col(file_col).alias("file_name")).distinct().join(seen, "file_name", "left_anti")
     _record_files(new_files, counts, ledger_path, target, loaded_at, load)
     added = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where((F.col("target") == target) & (F.col("load") == load))
     return added.select("file_name", F.col("rows_loaded").alias("rows_added"))
 
 
-def loaded_rows(spark: SparkSession, table_path: str, ledger_path: str, target: str) -> DataFrame:
-    """The rows of every file in the ledger."""
+def loaded_rows(
+    spark: SparkSession, table_path: str, ledger_path: str, target: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """The rows of every file in the ledger; of a table laid out by month, those of the months from ``start`` to ``end``."""
     named = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where(F.col("target") == target)
     named = named.select(F.col("file_name").alias("_file"), "load")
-    return spark.read.parquet(table_path).join(named, ["_file", "load"], "left_semi").drop("_file", "load")
+    rows = _all_loads(spark, table_path)
+    if start is not None or end is not None:
+        rows = rows.where(in_months(start, end))
+    return rows.join(named, ["_file", "load"], "left_semi").drop("_file", "load", MONTH)
 
 
 def replace_periods(
@@ -107,13 +136,18 @@ def replace_periods(
 
     ``rows`` carry their file in ``source_file``; ``files`` (file_name) are recorded as loaded.
     """
-    load = write_load(rows, f"{table_path}/rows")
-    counts = _of_load(rows.sparkSession, f"{table_path}/rows", load).groupBy(F.col("source_file").alias("file_name"))
+    load = write_load(rows, f"{table_path}/rows", F.make_date("year", "month", F.lit(1)))
+    counts = _all_loads(rows.sparkSession, f"{table_path}/rows", load).groupBy(F.col("source_file").alias("file_name"))
     periods.select(*keys, F.lit(load).alias("load")).write.mode("append").parquet(f"{table_path}/periods")
     _record_files(files.distinct(), counts.agg(F.count(F.lit(1)).alias("rows_loaded")), ledger_path, target, loaded_at, load)
 
 
-def period_rows(spark: SparkSession, table_path: str, keys: Sequence[str] = ("country", "year", "month")) -> DataFrame:
-    """The rows that each period holds now."""
+def period_rows(
+    spark: SparkSession, table_path: str, keys: Sequence[str] = ("country", "year", "month"), start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """The rows that each period holds now, of the months from ``start`` to ``end`` if given."""
     current = spark.read.parquet(f"{table_path}/periods").groupBy(*keys).agg(F.max("load").alias("load"))
-    return spark.read.parquet(f"{table_path}/rows").join(current, [*keys, "load"], "left_semi").drop("load")
+    rows = _all_loads(spark, f"{table_path}/rows")
+    if start is not None or end is not None:
+        rows = rows.where(in_months(start, end))
+    return rows.join(current, [*keys, "load"], "left_semi").drop("load", MONTH)

@@ -1,4 +1,4 @@
-"""Streaming loads of on-site sales reports and work-shift exports.
+"""Streaming loads of on-site sales reports and work-shift exports, and monthly sales kept up to date by them.
 
 Each load reads files of the raw extract's shape from a landing folder and
 applies the row-wise part of its batch job: on-site lines are parsed and
@@ -21,6 +21,8 @@ ONSITE_STREAM_COLUMNS = [
     "source_file", "line_no", "store", "sale_date", "gross", "quantity", "location_ns", "sales_item_id", "amount",
 ]
 
+MONTH_FIGURES = ["quantity", "gross", "amount"]
+
 
 def onsite_line_transform(stores: DataFrame, products: DataFrame, customers: DataFrame, quarantine_dir: str):
     """Row-wise on-site parsing and enrichment for one micro-batch."""
@@ -50,11 +52,38 @@ def load_onsite_stream(
         raw_schema,
         onsite_line_transform(stores, products, customers, f"{work_dir}/quarantine"),
         ["source_file", "line_no"],
-        f"{work_dir}/lines",
-        f"{work_dir}/ledger",
-        f"{work_dir}/checkpoint",
+        work_dir,
+    )
+    return read_target(spark, work_dir, ONSITE_STREAM_COLUMNS)
+
+
+def month_sums(lines: DataFrame) -> DataFrame:
+    """Per store and month of sale: lines, sums and last arrival.  Sums of sums are those of all lines."""
+    dated = lines.where(F.col("sale_date").isNotNull())
+    return dated.groupBy("store", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in MONTH_FIGURES],
+        F.max(F.to_date("file_received_at")).alias("last_arrival"),
     )
-    return read_target(spark, f"{work_dir}/lines", ONSITE_STREAM_COLUMNS)
+
+
+def load_store_months(
+    spark: SparkSession, landing_dir: str, work_dir: str, stores: DataFrame, products: DataFrame, customers: DataFrame, raw_schema
+) -> DataFrame:
+    """Take in newly landed report files; returns the monthly sales per store over all files so far.
+
+    Every batch adds the sums of its own lines, so late lines reach their month and
+    earlier files aren't counted again.
+    """
+
+    def transform(raw: DataFrame, batch_id: int) -> DataFrame:
+        return month_sums(onsite.clean_lines(onsite.OnsiteInputs(raw=raw, stores=stores, products=products, customers=customers)))
+
+    run_file_stream(spark, landing_dir, raw_schema, transform, ["source_file", "line_no"], work_dir)
+    keys = ["store", "year", "month"]
+    sums = read_target(spark, work_dir, [*keys, "line_count", *MONTH_FIGURES, "last_arrival"])
+    return sums.groupBy(*keys).agg(
+        F.sum("line_count").alias("line_count"), *[F.sum(c).alias(c) for c in MONTH_FIGURES], F.max("last_arrival").alias("last_arrival"))
 
 
 def load_shift_stream(
@@ -76,10 +105,8 @@ def load_shift_stream(
         raw_schema,
         transform,
         ["file_name", "row_no"],
-        f"{work_dir}/shifts",
-        f"{work_dir}/ledger",
-        f"{work_dir}/checkpoint",
+        work_dir,
     )
-    return read_target(spark, f"{work_dir}/shifts", workforce.SHIFT_COLUMNS).withColumn(
+    return read_target(spark, work_dir, workforce.SHIFT_COLUMNS).withColumn(
         "upload_time", F.col("upload_time").cast("timestamp")
     )

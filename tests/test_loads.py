@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from kassaflow.plans import onsite, reports, sales, workforce
 from kassaflow.sources.text import read_delimited
-from kassaflow.streaming.file_ingest import batch_writer
+from kassaflow.streaming.file_ingest import batch_writer, loaded_files, read_target, run_file_stream
 
 
 def test_lines_without_location_are_set_aside(spark, small_dir, tmp_path):
@@ -25,13 +25,26 @@ def test_invoice_report_names_a_location(spark, data_root):
 
 
 def test_report_in_two_parts_loads_whole_and_once(spark, tmp_path):
+    lines = spark.createDataFrame([(f, i) for f in "ab" for i in range(4)], "source_file string, line_no int")
+    landing, work = f"{tmp_path}/landing", f"{tmp_path}/work"
+
+    def land(rows):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        run_file_stream(spark, landing, lines.schema, lambda new, batch: new, ["source_file", "line_no"], work, max_files_per_trigger=1)
+
+    land(lines.where("line_no < 2"))
+    land(lines.where("source_file = 'a'"))  # the rest of a, with the first part delivered again
+    land(lines)
+    assert sorted(map(tuple, read_target(spark, work, lines.columns).collect())) == [(f, i) for f in "ab" for i in range(4)]
+    assert sorted(map(tuple, loaded_files(spark, work).collect())) == [("a", 4), ("b", 4)]
+
+
+def test_batch_after_a_failure_adds_nothing(spark, tmp_path):
     lines = spark.createDataFrame([("a", i) for i in range(4)], "source_file string, line_no int")
-    write = batch_writer(lambda rows, batch: rows, ["source_file", "line_no"], f"{tmp_path}/rows", f"{tmp_path}/ledger")
-    write(lines.where("line_no < 2"), 0)
-    write(lines, 1)  # the rest, with the first part delivered again
-    write(lines, 1)  # the same batch after a failure
-    write(lines, 2)
-    assert sorted(r.line_no for r in spark.read.parquet(f"{tmp_path}/rows").collect()) == [0, 1, 2, 3]
+    write = batch_writer(lambda new, batch: new, "source_file", str(tmp_path))
+    write(lines, 0)
+    write(lines, 0)
+    assert read_target(spark, str(tmp_path), ["line_no"]).count() == 4
 
 
 def test_lines_with_too_many_fields_are_skipped(spark, tmp_path):
