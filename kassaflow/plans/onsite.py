@@ -38,6 +38,7 @@ from kassaflow.plans.onsite_rules import settlement_rules
 from kassaflow.session import new_work_dir
 from kassaflow.sinks.csv import write_csv_per_file, write_semicolon_csv
 from kassaflow.sinks.stage import stage
+from kassaflow.sources.encoded import read_encoded
 from kassaflow.sources.tables import read_lines, read_table
 
 # Cells a report line must have to be settled.
@@ -118,6 +119,27 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+# Columns of a report file that the text report load reads.
+TEXT_REPORT_SCHEMA = (
+    "source_file string, line_no int, toimipaikka string, ean string, tuotenimi string, myyntiyksikko string, pvm string, "
+    "myynti_sis_alv string, myynti_yks string"
+)
+
+
+def text_report_lines(raw: DataFrame) -> DataFrame:
+    """Lines of report files in which an empty cell means 0; text that is no number or date gives null."""
+    filled = lambda c: F.coalesce(F.nullif(c, F.lit("")), F.lit("0"))
+    return raw.select(
+        "source_file", "line_no", report_date("pvm").alias("sale_date"), filled("toimipaikka").alias("store"), filled("ean").alias("ean"),
+        filled("tuotenimi").alias("product_name"), filled("myyntiyksikko").alias("sales_unit"),
+        locale_number(filled("myynti_sis_alv")).alias("gross"), locale_number(filled("myynti_yks")).alias("quantity"))
+
+
+def load_text_reports(spark: SparkSession, path: str, encoding: str = "UTF-16LE", skip_lines: int = 2) -> DataFrame:
+    """Lines of the weekly sales reports that arrive as text files with title lines above their header."""
+    return text_report_lines(read_encoded(spark, path, TEXT_REPORT_SCHEMA, encoding, skip_lines=skip_lines))
+
+
 def quarantine_lines(parsed: DataFrame) -> DataFrame:
     """Lines whose amount or quantity text is not a number, with the offending texts."""
     return parsed.where("bad").select(

@@ -1,4 +1,4 @@
-"""Delimited text exports with preamble lines, over-long lines, short lines and old encodings.
+"""Delimited text exports with preamble lines, over-long lines and short lines.
 
 Accounting and purchase systems export text files that start with a few
 report-title lines, then a header line, then data.  Spark's CSV reader
@@ -11,7 +11,8 @@ cannot skip a per-file number of lines, so the file is read as text:
 * a short line is padded with nulls, a line with more fields than its header is
   skipped.
 
-Exports without a preamble can be in any one-byte encoding.
+Exports in other encodings than UTF-8, or with line breaks inside fields, are read
+by ``kassaflow.sources.encoded``.
 """
 
 from __future__ import annotations
@@ -60,26 +61,3 @@ def read_delimited(spark: SparkSession, path: str, sep: str, skip_lines: int = 0
     cells = cells.withColumn("_cells", F.array(*[F.col(f"_r.c{i}") for i in range(width)]))
     place = lambda name: F.array_position("_names", F.lit(name)).cast("int") - 1
     return cells.select("source_path", *[F.when(place(n) >= 0, F.get("_cells", place(n))).alias(n) for n in names])
-
-
-def single_byte_letters(encoding: str) -> tuple[str, str]:
-    """The upper characters of a one-byte ``encoding`` as Latin-1 shows their bytes, and as they are."""
-    shown = [chr(b) for b in range(128, 256)]
-    meant = [s.encode("latin-1").decode(encoding, "replace") for s in shown]
-    differ = [(s, m) for s, m in zip(shown, meant, strict=True) if s != m and m != "\ufffd"]
-    return "".join(s for s, _ in differ), "".join(m for _, m in differ)
-
-
-def read_encoded(spark: SparkSession, path: str, schema: str, encoding: str, sep: str = ";") -> DataFrame:
-    """Rows of text files with a header line, written in a one-byte ``encoding``; outer spaces and quotes stay as they are.
-
-    The files are read as Latin-1, which keeps every byte, and the letters put
-    right afterwards, since Spark's CSV reader takes few encodings.  Empty fields are
-    null.  A field may hold line breaks, so a file is read by one task.
-    """
-    rows = spark.read.csv(
-        path, schema=schema, sep=sep, encoding="iso-8859-1", header=True, multiLine=True, escape='"',
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="", emptyValue="", maxCharsPerColumn=-1,
-    )
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({c: F.nullif(F.translate(c, *single_byte_letters(encoding)), F.lit("")) for c in texts})

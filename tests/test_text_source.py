@@ -2,7 +2,8 @@
 
 import pytest
 
-from kassaflow.sources.text import read_delimited, read_encoded
+from kassaflow.sources.encoded import read_encoded
+from kassaflow.sources.text import read_delimited
 
 
 def test_every_file_has_its_own_header(spark, tmp_path):
