@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kassaflow.functions.dates import calendar_columns
@@ -40,13 +40,13 @@ NO_VENDOR = "Not sure"
 
 # Estonian vendors by class; bills of other vendors are other costs.
 EE_VENDOR_TYPES = {
-    "GC": ["Aallah Xpress OÜ", "Kalpello Supply OÜ", "MIMIKUR OÜ", "OY Lolah Kyla AB"],
-    "Salmon": ["Järto Kala OÜ", "Sara-Njär OÜ", "Rökilo Point OÜ"],
+    "GC": ["Rantolio OÜ", "Aallah Xpress OÜ", "Kalpello Supply OÜ", "MIMIKUR OÜ", "OY Lolah Kyla AB", "Kysuo OÜ"],
+    "Salmon": ["Järto Kala OÜ", "Sara-Njär OÜ", "Kalnie OÜ", "Rökilo Point OÜ", "Vumä OÜ"],
 }
 # Estonian bill totals include 20% VAT, but for this vendor.
 EE_VAT, EE_VENDOR_WITHOUT_VAT = 1.2, "OY Lolah Kyla AB"
-# Shop of Estonian bills that name none.
-EE_DEFAULT_SHOP = "Sushibar Rilah"
+# Location ids of the Estonian shops; bills that name none belong to the first.
+EE_SHOPS = {"Sushibar Kurlahto": 103, "Sushibar Pelsuo": 104, "Sushibar Vilokur": 105, "Sushibar Rilah": 309, "Sushibar Kinieky": 310}
 
 # Salmon orders hold this text in their product, and appear in reports under this vendor name.
 SALMON_TEXT, SALMON_ORDER_VENDOR = "lohi", "Salmon orders"
@@ -155,11 +155,13 @@ def vendor_invoice_rows(raw: DataFrame, account_types: DataFrame) -> DataFrame:
     )
 
 
-def vendor_invoice_ee_rows(raw: DataFrame, stores: DataFrame, vendor_types: dict[str, list[str]] = EE_VENDOR_TYPES) -> DataFrame:
+def vendor_invoice_ee_rows(
+    raw: DataFrame, vendor_types: dict[str, list[str]] = EE_VENDOR_TYPES, shops: dict[str, int] = EE_SHOPS
+) -> DataFrame:
     """Invoice-table rows (plus ``file_name``) from Estonian vendor bills; unreadable dates and unknown shops give nulls."""
-    shops = stores.withColumn("_shop", F.expr("substr(location_ns, instr(location_ns, ' ') + 1)"))
-    rows = raw.withColumn("_shop", F.coalesce("department", F.lit(EE_DEFAULT_SHOP)))
-    rows = lookup(rows, _location_pairs(shops, "_shop"), {"_shop": "_shop"}, {"location_internal_id": "internal_id"})
+    ids = F.create_map(*[F.lit(x) for pair in shops.items() for x in pair])
+    shop = F.coalesce("department", F.lit(next(iter(shops))))
+    rows = raw.withColumn("location_internal_id", F.try_element_at(ids, shop).cast("bigint"))
     kind = F.lit("Other")
     for name, vendors in vendor_types.items():
         kind = F.when(F.col("vendor").isin(vendors), F.lit(name)).otherwise(kind)
@@ -244,6 +246,19 @@ def purchases_against_bills(purchases: DataFrame, bills: DataFrame) -> DataFrame
     return sums.withColumn("difference", difference).withColumn("status", status).drop("_first", "_last")
 
 
+def vendor_class_sums(bills: DataFrame) -> DataFrame:
+    """Number and sum of the bills of each vendor class per country, location and month, and its share of them in percent.
+
+    Bills without a date or location are left out; a bill without an amount counts but adds nothing.
+    """
+    place = ["country", "location_internal_id", "year", "month"]
+    located = bills.where("date is not null and location_internal_id is not null").select(
+        "country", F.col("location_internal_id").cast("bigint").alias("location_internal_id"), *_month_of_date(), "vendor_type", "amount")
+    sums = located.groupBy(*place, "vendor_type").agg(F.count(F.lit(1)).alias("bill_lines"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
+    total = F.sum("amount").over(Window.partitionBy(*place))  # a few classes each
+    return sums.withColumn("share", F.try_divide(F.lit(100.0) * F.col("amount"), total))
+
+
 def load_once(
     rows: DataFrame, files: DataFrame, target: str, columns: list[str], warehouse_dir: str,
     as_of: dt.datetime = AS_OF_TIME, aside: DataFrame | None = None, start: dt.date | None = None, end: dt.date | None = None,
@@ -299,7 +314,7 @@ def vendor_invoice_fi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_invoice_ee_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the Estonian vendor bills into a fresh invoice table, each file once."""
     raw = read_lines(spark, data_dir, "vendor_invoice_ee_rows")
-    rows = vendor_invoice_ee_rows(raw, read_table(spark, data_dir, "store_master"))
+    rows = vendor_invoice_ee_rows(raw)
     usable = F.col("date").isNotNull() & F.col("location_internal_id").isNotNull()
     return load_once(rows.where(usable), raw, "invoice_data", INVOICE_COLUMNS, new_work_dir(spark, "invoice-warehouse"), aside=rows.where(~usable))
 
@@ -318,6 +333,14 @@ def purchase_bill_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases_against_bills(_purchases(spark, data_dir), _invoices(spark, data_dir))
 
 
+def vendor_class_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each vendor class costs the Finnish and Estonian locations per month."""
+    columns = ["date", "location_internal_id", "vendor_type", "amount"]
+    fi = _invoices(spark, data_dir).select(F.lit("FI").alias("country"), *columns)
+    ee = vendor_invoice_ee_rows(read_lines(spark, data_dir, "vendor_invoice_ee_rows")).select(F.lit("EE").alias("country"), *columns)
+    return vendor_class_sums(fi.unionByName(ee))
+
+
 def currency_amount_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor bill amounts read as euros, one per bill line."""
     raw = read_lines(spark, data_dir, "vendor_invoice_rows")

@@ -94,9 +94,8 @@ def test_estonian_bills(spark):
     bills = spark.createDataFrame(
         [("f", "Järto Kala OÜ", "1", "5.3.2024", 120.0, None), ("f", "OY Lolah Kyla AB", "2", "05.03.2024", 120.0, "Sushibar Kinieky"), ("f", None, "3", "bad", 12.0, "Kontor")],
         "file_name string, vendor string, doc_no string, tr_date string, invoice_total double, department string")
-    stores = spark.createDataFrame([(1, "L300 Sushibar Rilah", 300), (2, "L301 Sushibar Kinieky", 301)], "sheet_row int, location_ns string, internal_id long")
-    out = workforce.vendor_invoice_ee_rows(bills, stores).select("inv_num", "account_id", "amount", "date", "location_internal_id", "vendor_type")
-    assert tuples(out) == [("1", "EE-4002", 100.0, DAY, 300, "Salmon"), ("2", "EE-4002", 120.0, DAY, 301, "GC"), ("3", "EE-4395", 10.0, None, None, "Other")]
+    out = workforce.vendor_invoice_ee_rows(bills).select("inv_num", "account_id", "amount", "date", "location_internal_id", "vendor_type")
+    assert tuples(out) == [("1", "EE-4002", 100.0, DAY, 103, "Salmon"), ("2", "EE-4002", 120.0, DAY, 310, "GC"), ("3", "EE-4395", 10.0, None, None, "Other")]
 
 
 def test_salmon_orders_join_stores_without_regard_to_case(spark):
