@@ -1,8 +1,7 @@
 """Dimension lookups in which the last sheet row of a repeated key wins.
 
 Master sheets are small, but a lookup must not assume it: ``checked_broadcast``
-counts the de-duplicated dimension and hints a broadcast only below a row
-bound; above it the join stays a plain equi-join that AQE plans from runtime
+measures the dimension and hints a broadcast only below a bound of rows and bytes; above it the join stays a plain equi-join that AQE plans from runtime
 sizes (and splits if a key is skewed).
 """
 
@@ -14,22 +13,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Bytes of values, about a fifth of what they take in memory.
+DEFAULT_BROADCAST_BYTES = 100 << 20
 
-_row_counts: dict[int, int] = {}
+_sizes: dict[int, tuple[int, int]] = {}
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+def _size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and bytes of their values."""
+    width = F.lit(0)
+    for field in df.schema:
+        text = F.col(f"`{field.name}`").cast("string") if field.dataType.typeName() not in ("array", "map", "struct") else F.to_json(F.struct(f"`{field.name}`"))
+        width = width + F.coalesce(F.octet_length(text), F.lit(0)) + 8
+    n, held = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return n, held
 
-    The count runs once per distinct plan in a session (keyed by the plan's
-    semantic hash), so re-reading the same sheet does not count it again.
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df`` unchanged.
+
+    The size is taken once per distinct plan in a session (keyed by the plan's
+    semantic hash), so re-reading the same sheet does not read it again for that.
     """
     key = df.semanticHash()
-    n = _row_counts.get(key)
-    if n is None:
-        n = df.count()
-        _row_counts[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    if key not in _sizes:
+        _sizes[key] = _size(df)
+    n, held = _sizes[key]
+    return F.broadcast(df) if n <= max_rows and held <= max_bytes else df
 
 
 def latest_by_key(
@@ -89,9 +99,9 @@ def lookup(
         *[F.col(k).alias(a) for k, a in key_alias.items()],
         *[F.col(v).alias(a) for v, a in val_alias.items()],
     )
-    # The sheet as read bounds the de-duplicated size, and counting it is a
-    # metadata read for Parquet.
-    if checked_broadcast(dim, max_broadcast_rows) is not dim:
+    # The columns of the sheet as read bound the size of what is looked up.
+    sheet = dim.select(*dict.fromkeys([*dim_keys, *dim_vals]))
+    if checked_broadcast(sheet, max_broadcast_rows) is not sheet:
         current = F.broadcast(current)
     conds = []
     for fact_col, dim_col in on.items():

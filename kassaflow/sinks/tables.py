@@ -115,7 +115,7 @@ def loaded_rows(
 ) -> DataFrame:
     """The rows of every file in the ledger; of a table laid out by month, those of the months from ``start`` to ``end``."""
     named = read_or_empty(spark, ledger_path, LEDGER_SCHEMA).where(F.col("target") == target)
-    named = named.select(F.col("file_name").alias("_file"), "load")
+    named = named.groupBy(F.col("file_name").alias("_file")).agg(F.min("load").alias("load"))  # of two loads at once, the first counts
     rows = _all_loads(spark, table_path)
     if start is not None or end is not None:
         rows = rows.where(in_months(start, end))
