@@ -1,23 +1,24 @@
-"""Passages that repeat in a corpus, found as near-equal paragraphs and clustered for removal.
-
-A paragraph is a run of ``LENGTH`` words.  Runs start where the words
-themselves say so (the smallest hash among ``SPREAD`` neighbouring starts), so a
-passage has the same paragraphs wherever it was pasted, and one of 50 words has
-at least one.  A paragraph's MinHash values over five-word shingles are banded;
-paragraphs that share a band are compared with the most frequent one of the band,
-and linked when the exact Jaccard similarity of their shingles is 0.8 or more.
-Equal paragraphs are one node, so a passage in a third of all texts is as light
-as any other.  Two bands of two values find a paragraph at the threshold in 87 of
-100 cases and its equals always; a passage mostly has several paragraphs.
-
-The paragraphs of a passage overlap but rarely reach its ends.  So each run of
-them is followed to both sides, word by word, as far as the text is like another
-occurrence; words that near-equal paragraphs have beyond it are left out.
-
-The first occurrence of a cluster (by document id and place) stays, the others
-are to be removed.  Null, empty and short texts have no paragraphs.  Rows that
-repeat a document id count as texts of their own with one id; rows without an
-id are left out.  Other columns are ignored.
+"""Passages that several documents share, found by their paragraphs and clustered for removal.
+
+Every run of ``LENGTH + SPREAD - 1`` words is a paragraph, whichever word it
+starts with.  Its MinHash is the least hash among its shingles of ``LENGTH``
+words, and this one value is its band: equal paragraphs always collide, wherever
+they were pasted.  Paragraphs that overlap mostly have the same MinHash, so a text
+gives about two for every ``SPREAD`` words.  A passage of 50 words or more that is
+similar to another by 0.8 or more (Jaccard, of five-word shingles) differs in so few
+places that one of its paragraphs is unchanged; so none is missed.
+
+The shingles where paragraphs collide are then followed to both sides, word by
+word, against another occurrence, over one or two changed words where equal ones
+follow.  That tells the whole passage, and those shorter than ``LEAST`` words are
+dropped.  Passages whose texts were found in each other form a graph, whose connected
+components are the clusters.
+
+The first occurrence of a text (by document id and place) stays, the others are to
+be removed.  What only one document repeats is no shared passage.  Null, empty and
+short texts have no paragraphs, and long ones are read whole.  Rows that repeat a
+document id are one document, and rows without an id are left out.  Other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -30,175 +31,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.components import connected
-from kassaflow.llm.sorted_runs import shared_runs
-from kassaflow.llm.words import hash_texts, mix, overlap, shingles, text_slices
+from kassaflow.llm.words import hash_texts, shingles, text_slices
 from kassaflow.sinks.stage import stage
 
-LENGTH, SPREAD, SHINGLE, SIMILAR = 26, 25, 5, 0.8
-BANDS, ROWS = 2, 2
+#: Words of the shingles that are hashed, and how many of them a paragraph has.
+LENGTH, SPREAD = 14, 12
+#: Words of a passage: 50, less those after a change close to its end.
+LEAST = 45
+SHINGLE = 5
 #: Keys that are sent to every executor, of 8 to 56 bytes each.
 MOST_KEYS = 500_000
-#: Words beside a run of paragraphs that may belong to its passage: a repeat of more would have a paragraph of its own.
-MARGIN = 2 * SPREAD
-#: Words inside a run where the comparison starts, as near-equal paragraphs may differ in their last words.
+#: Words beside a run of paragraphs that may belong to its passage.
+MARGIN = 50
+#: Words inside a run where the comparison starts.
 INSIDE = 10
 #: Surroundings that are sent to every executor, of ``4 * (INSIDE + MARGIN)`` bytes each.
 MOST_MARGINS = 50_000
-SPAN = ("start", "end", "removed", "cluster")
+SPAN = ("start", "end", "removed", "first")
 #: Words to skip in either text where they differ, fewest first.
 SKIPS = ((1, 1), (0, 1), (1, 0), (2, 2), (0, 2), (2, 0), (1, 2), (2, 1))
+#: A place is a word's number and its place in code points, in the lower bits.
+POINT_BITS = 32
 
 
-def paragraph_starts(words: np.ndarray) -> np.ndarray:
-    """First words of a text's paragraphs."""
-    n = len(words) - LENGTH + 1
-    if n <= 0:
-        return np.zeros(0, np.int64)
-    value = shingles(words[: n + 1], 2)
+def paragraph_minima(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the shingles that are the MinHash of a paragraph of the text."""
+    if len(words) < LENGTH:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    value = shingles(words, LENGTH)
     near = np.lib.stride_tricks.sliding_window_view(value, min(SPREAD, len(value)))
-    return np.unique(near.argmin(1) + np.arange(len(near)))
-
-
-def _paragraphs(texts: list[bytes], bands: int = BANDS) -> tuple[np.ndarray, ...]:
-    """Text number, first byte, end byte, digest and band keys of every paragraph, and the texts' first bytes."""
-    words, first, end, bounds = hash_texts(texts)
-    of, at = [], []
-    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        starts = paragraph_starts(words[a:b])
-        of.append(np.full(len(starts), i))
-        at.append(starts + a)
-    of, at = np.concatenate(of), np.concatenate(at)
-    if not len(at):
-        return of, at, at, np.zeros(0, np.uint64), np.zeros((0, bands), np.uint64)
-    digest = shingles(words, LENGTH)[at]
-    if not bands:
-        return of, first[at], end[at + LENGTH - 1], digest, None
-    run = shingles(words, SHINGLE)
-    inside = at[:, None] + np.arange(LENGTH - SHINGLE + 1)
-    least = [mix(run ^ np.uint64(7919 * (j + 1)))[inside].min(1) for j in range(bands * ROWS)]
-    keys = [mix(least[ROWS * b] * np.uint64(31 + 2 * b) + least[ROWS * b + 1]) for b in range(bands)]
-    return of, first[at], end[at + LENGTH - 1], digest, np.stack(keys, 1)
+    at = np.unique(near.argmin(1) + np.arange(len(near)))
+    return at, value[at]
+
+
+def _places(text: bytes, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where the words of a text start and end."""
+    points = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
+    number = np.arange(len(first)) << POINT_BITS
+    return number | points[first], (number + (1 << POINT_BITS)) | points[end]
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """(id, start, end, digest) of every paragraph; places are code points."""
+    """(id, start, end, digest) of the MinHash shingle of every paragraph."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, texts in text_slices(batch, "text"):
-                of, first, end, digest, _ = _paragraphs(texts, 0)
-                begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-                points = np.concatenate([[0], np.cumsum((np.frombuffer(b"\n".join(texts) + b"\n", np.uint8) & 0xC0) != 0x80)])
-                base = points[begins[of]]
-                ids = batch.column("id").slice(a, b - a).take(pa.array(of))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(points[first] - base), pa.array(points[end] - base), pa.array(digest.view(np.int64))], names=["id", "start", "end", "digest"])
+                words, first, end, bounds = hash_texts(texts)
+                begins, of, found = np.cumsum([0] + [len(t) + 1 for t in texts]), [], [[], [], []]
+                for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                    at, digest = paragraph_minima(words[lo:hi])
+                    if len(at):
+                        starts, ends = _places(texts[i], first[lo:hi] - begins[i], end[lo:hi] - begins[i])
+                        of.append(np.full(len(at), i))
+                        for held, new in zip(found, (starts[at], ends[at + LENGTH - 1], digest.view(np.int64)), strict=True):
+                            held.append(new)
+                if of:
+                    ids = batch.column("id").slice(a, b - a).take(pa.array(np.concatenate(of)))
+                    yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(f)) for f in found)], names=["id", "start", "end", "digest"])
 
     return docs.mapInArrow(run, "id long, start long, end long, digest long")
 
 
-def _band_rows(docs: DataFrame) -> DataFrame:
-    """(key, digest, n, id, at): per batch, the distinct paragraphs of every band with their number and one place (bytes)."""
-    names = ["key", "digest", "n", "id", "at"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            for a, _, texts in text_slices(batch, "text"):
-                of, first, _, digest, keys = _paragraphs(texts)
-                begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-                parts.append((digest, keys, ids[a + of].astype(np.int64), first - begins[of]))
-            if not parts:
-                continue
-            digest, keys, ids, at = (np.concatenate(p) for p in zip(*parts, strict=True))
-            _, some, n = np.unique(digest, return_index=True, return_counts=True)
-            for band in range(BANDS):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (keys[some, band].view(np.int64), digest[some].view(np.int64), n, ids[some], at[some])], names=names)
-
-    return docs.mapInArrow(run, "key long, digest long, n long, id long, at long")
-
-
-def _meetings(rows: DataFrame) -> DataFrame:
-    """Of the bands with more than one paragraph: each distinct one with the most frequent of the band."""
-    columns = ["key", "digest", "id", "at", "n"]
-    names = ["digest", "id", "at", "other", "other_id", "other_at"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for mine, top in shared_runs(batches, columns, "n"):
-            # paragraphs of one text that start this close overlap, and are no two places
-            apart = (mine[2] != top[2]) | (np.abs(mine[3] - top[3]) >= 2 * LENGTH - 1) | (mine[4] > 1)
-            mine, top = mine[:, apart], top[:, apart]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*mine[1:4], *top[1:4])], names=names)
-
-    rows = rows.repartition("key").sortWithinPartitions("key", F.desc("n"), "digest", "id", "at").select(*columns)
-    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in names)).dropDuplicates(["digest", "other"])
-
-
 def _sent_if_few(keys: DataFrame, most: int = MOST_KEYS) -> DataFrame:
     """``keys`` for a join: sent to every executor if few, so that the other side, hot keys and all, need not move."""
     return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys
 
 
-def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Links (a, b) between the different paragraphs of ``pairs`` that are similar enough."""
-    side = lambda key, at: F.struct(F.col(key).alias("id"), F.col(at).alias("at"))
-    asked = pairs.where("digest != other").select("digest", "other", F.explode(F.array(side("id", "at"), side("other_id", "other_at"))).alias("x"))
-    asked = asked.groupBy("x.id").agg(F.collect_set("x.at").alias("places"))  # bounded by the text's own length
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for key, places, text in zip(*(batch.column(c).to_pylist() for c in ("id", "places")), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
-                words, first, _, _ = hash_texts([text or b""])
-                run = shingles(words, SHINGLE)
-                for at in places:
-                    w = int(np.searchsorted(first, at))
-                    if w < len(first) and first[w] == at and w + LENGTH <= len(words):
-                        out.append((key, at, run[w : w + LENGTH - SHINGLE + 1].tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], names=["id", "at", "shingles"])
-
-    asked = stage(asked, "asked")
-    docs = docs.join(_sent_if_few(asked.select("id")), "id", "left_semi")
-    sets = stage(docs.join(asked, "id").select("id", "places", "text").mapInArrow(cut, "id long, at long, shingles binary"), "shingles")
-    near = pairs.where("digest != other").join(sets.withColumnRenamed("shingles", "s"), ["id", "at"])
-    near = near.join(sets.select(F.col("id").alias("other_id"), F.col("at").alias("other_at"), F.col("shingles").alias("t")), ["other_id", "other_at"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for s, t in zip(batch.column("s").to_pylist(), batch.column("t").to_pylist(), strict=True):
-                s, t = np.frombuffer(s, np.uint64), np.frombuffer(t, np.uint64)
-                aligned = s[0] == t[0] or s[-1] == t[-1]  # else one is the other moved on by a word or two
-                s, t = np.unique(s), np.unique(t)
-                both = overlap(s, t)
-                keep.append(bool(aligned and both >= SIMILAR * (len(s) + len(t) - both)))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return near.select(F.col("digest").alias("a"), F.col("other").alias("b"), "s", "t").mapInArrow(compare, "a long, b long")
-
-
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document with repeated text: its passages (start, end, cluster, removed), those of one kind that touch joined to one."""
+    """Per document with repeated text: its passages (start, end, cluster, removed), places in code points; those of one verdict that touch are one."""
     docs = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pairs = stage(_meetings(_band_rows(docs)), "pairs")
-    links = connected(_similar(docs, pairs))
-    live = stage(pairs.select("digest").distinct().join(links.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "digest", F.coalesce("component", "digest").alias("cluster")), "live")
-    found = stage(_occurrences(docs).join(_sent_if_few(live), "digest").drop("digest"), "found")
+    some = _occurrences(docs)
+    shared = stage(some.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("digest"), "shared")
+    found = stage(some.join(_sent_if_few(shared), "digest"), "found")
     place = F.struct("id", "start", "end")
-    first = found.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first.id != last.id or last.start >= first.end")  # a text that overlaps itself is no repeat
-    found = found.join(_sent_if_few(stage(first, "first")), "cluster").withColumn("removed", F.expr("id != first.id or start >= first.end"))
-    other = F.when(F.col("removed"), F.col("first")).otherwise(F.col("last"))
-    runs = stage(_joined(found.withColumns({"head": other, "tail": other}), "head", "tail"), "runs")
-    whole = _joined(_followed(docs, runs))
+    ends = found.groupBy("digest").agg(F.min(place).alias("one"), F.max(place).alias("last"))
+    found = found.join(_sent_if_few(stage(ends, "ends")), "digest").withColumn("removed", F.expr("id != one.id or start >= one.end"))
+    other = F.when(F.col("removed"), F.col("one")).otherwise(F.col("last"))
+    found = found.withColumns({"first": F.struct("one.id", "one.start"), "head": other, "tail": other})
+    runs = stage(_joined(found, "head", "tail"), "runs")
+    whole = _joined(_followed(docs, runs)).where(F.expr(f"(end >> {POINT_BITS}) - (start >> {POINT_BITS}) >= {LEAST}"))
     passages = whole.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(*SPAN))).alias("all"))
-    # what has an earlier occurrence goes, also if some of its paragraphs are the first of their own cluster
+    # what has an earlier occurrence goes, also if some of its paragraphs are the first of their kind
     inside = lambda p: F.exists("all", lambda q: q["removed"] & (q["start"] <= p["start"]) & (q["end"] >= p["end"]))
-    return passages.select(F.col("id").alias(id_col), F.filter("all", lambda p: p["removed"] | ~inside(p)).alias("passages"))
+    passages = stage(passages.select("id", F.inline(F.filter("all", lambda p: p["removed"] | ~inside(p)))), "passages")
+    point = lambda c: F.col(c).bitwiseAND((1 << POINT_BITS) - 1).alias(c)
+    named = _clustered(passages).groupBy("id").agg(F.sort_array(F.collect_list(F.struct(point("start"), point("end"), "removed", "cluster"))).alias("passages"))
+    return named.select(F.col("id").alias(id_col), "passages")
+
+
+def _clustered(passages: DataFrame) -> DataFrame:
+    """Passages with their ``cluster``: a passage is linked with that which holds the first occurrence of its beginning."""
+    passages = passages.withColumn("node", F.xxhash64("id", "start"))
+    origin = passages.select(F.col("id").alias("other_id"), F.col("start").alias("low"), F.col("end").alias("high"), F.col("node").alias("b"))
+    links = passages.where("removed").join(origin, F.expr("first.id = other_id and first.start >= low and first.start < high")).select(F.col("node").alias("a"), "b")
+    return passages.join(connected(links), "node", "left").withColumn("cluster", F.coalesce("component", "node"))
 
 
 def _joined(spans: DataFrame, *ends: str) -> DataFrame:
@@ -210,7 +137,7 @@ def _joined(spans: DataFrame, *ends: str) -> DataFrame:
         old = last(done)
         tail = [F.when(x["end"] > old["end"], x["tail"]).otherwise(old["tail"]).alias("tail")] if ends else []
         return F.struct(old["start"].alias("start"), F.greatest(old["end"], x["end"]).alias("end"), x["removed"].alias("removed"),
-                        old["cluster"].alias("cluster"), *[old["head"].alias("head") for _ in tail], *tail)
+                        old["first"].alias("first"), *[old["head"].alias("head") for _ in tail], *tail)
 
     def joined(verdict: bool) -> F.Column:
         some = F.filter("spans", lambda x: x["removed"] == F.lit(verdict))
@@ -252,8 +179,7 @@ def _followed(docs: DataFrame, runs: DataFrame) -> DataFrame:
             out = []
             for key, places, text in zip(*(batch.column(c).to_pylist() for c in ("id", "places")), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
                 words, first, end, _ = hash_texts([text])
-                points = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
-                words, first, end = words.astype(np.uint32), points[first].astype(np.uint32), points[end].astype(np.uint32)
+                words, (first, end) = words.astype(np.uint32), _places(text, first, end)
                 for place in places:
                     w = int(np.searchsorted(first, place // 2))
                     if place % 2:
@@ -281,10 +207,10 @@ def _followed(docs: DataFrame, runs: DataFrame) -> DataFrame:
             for i, (place, near, other, reach) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("place", "near", "other_near", "reach")), strict=True)):
                 n = shared_words(np.frombuffer(near, np.uint32).tolist(), np.frombuffer(other, np.uint32).tolist())
                 if n:
-                    (end if place % 2 else start)[i] = np.frombuffer(reach, np.uint32)[n - 1]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(start), pa.array(end), batch.column("removed"), batch.column("cluster")], names=["id", *SPAN])
+                    (end if place % 2 else start)[i] = np.frombuffer(reach, np.int64)[n - 1]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(start), pa.array(end), batch.column("removed"), batch.column("first")], names=["id", *SPAN])
 
-    return pairs.select("id", *SPAN, "place", "near", "other_near", "reach").mapInArrow(grow, "id long, start long, end long, removed boolean, cluster long")
+    return pairs.select("id", *SPAN, "place", "near", "other_near", "reach").mapInArrow(grow, "id long, start long, end long, removed boolean, first struct<id: long, start: long>")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
