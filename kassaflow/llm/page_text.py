@@ -42,11 +42,16 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 LISTS = frozenset("ul ol dl table".split())
 NOISE_TAGS = frozenset("head nav footer aside form button select label menu dialog fieldset".split())
-#: Words of class names, ids and roles that name a part of the site.
+#: Words that, in class names, ids and roles, name a part of the site.
 NOISE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pager pagination
 popup promo promoted related replies search share sharing sidebar signup skyscraper social sponsor sponsored subscribe toolbar widget""".split())
+#: Names with one of these words only say what a page has or lacks, as in "no-comments".
+STATE_WORDS = frozenset("no not has with without hide show is".split())
+#: Names with one word of each hold the article beside something else, as in "content-sidebar-wrap".
+FRAME_WORDS, ARTICLE_WORDS = frozenset("wrap wrapper layout container grid row inner outer".split()), frozenset("content main article page post entry story".split())
 HEADER_NAMES = frozenset("header masthead topbar".split())
+ROLE_NAMES = NOISE_NAMES | HEADER_NAMES
 #: Elements that hold the article and are never noise themselves.
 WHOLE = frozenset("html body main article".split())
 KEPT_LEAVES = HEADINGS | WHOLE | {"p", "blockquote", "pre", "b", "i", "em", "strong", "a", "span", "br"}
@@ -65,11 +70,22 @@ class Block(NamedTuple):
 
 
 def _noise(tag: str, names: set[str], part: str) -> bool:
+    """Whether an element is the site's; ``names`` are the words of those of its names that tell its role."""
     if tag in WHOLE and not (tag == "article" and names & {"comment", "comments", "reply"}):
         return False
     return tag in NOISE_TAGS or bool(names & NOISE_NAMES) or not part and (tag == "header" or bool(names & HEADER_NAMES))
 
 
+def telling_words(names: str) -> set[str]:
+    """Words of the class names, ids and roles that may tell what an element is for."""
+    words = set()
+    for name in names.lower().split():
+        parts = set(re.split(r"[^a-z]+", name)) - {""}
+        if not parts & STATE_WORDS and not (parts & FRAME_WORDS and parts & ARTICLE_WORDS):
+            words |= parts
+    return words
+
+
 def read_blocks(html: str) -> list[Block]:
     """Blocks of text in page order."""
     stack = [("", "", False, "")]  # tag, path, noise, part
@@ -85,7 +101,8 @@ def read_blocks(html: str) -> list[Block]:
     def close(tags: tuple[str, ...], until: frozenset[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in tags:
-                flush()
+                if any(tag in BLOCK or noise != stack[i - 1][2] for tag, _, noise, _ in stack[i:]):
+                    flush()  # links and the like go on in the same block
                 del stack[i:]
                 return
             if stack[i][0] in until:
@@ -111,8 +128,9 @@ def read_blocks(html: str) -> list[Block]:
                 if tag in ENDS:
                     close(ENDS[tag], LISTS)
             _, path, noise, part = stack[-1]
-            names = set(re.split(r"[^a-z]+", " ".join(a or b or c for a, b, c in NAMES.findall(m[4])).lower())) - {""}
-            own = noise or _noise(tag, names, part)
+            given = " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))
+            names = set(re.split(r"[^a-z]+", given.lower())) - {""}
+            own = noise and tag != "main" or _noise(tag, telling_words(given) if names & ROLE_NAMES else names, part)
             if own != noise and tag not in BLOCK:
                 flush()
             if tag == "hr":
