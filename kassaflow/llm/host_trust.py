@@ -3,7 +3,8 @@
 Trust starts at hosts whose pages the rules allow and follows links; distrust
 starts at hosts whose pages the rules block and follows links backwards, as who
 links to bad hosts is bad itself.  Both are personalised PageRanks over the
-graph of hosts, where a host is also linked both ways with the domain above it.
+graph of hosts, where a host is also linked both ways with the domain above it,
+unless that is open to anyone, as ``co.uk`` is.
 A host with more than ``ratio`` times as much distrust as trust is blocked.
 
 A url that is null or has no ``://`` has an empty host and path, fits no rule and
@@ -24,6 +25,8 @@ from kassaflow.sinks.stage import stage
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'>\s]+)"""
+#: Domains of countries under which anyone may have a host.
+OPEN_DOMAIN = r"^(ac|co|com|edu|gob|gov|gouv|mil|ne|net|nom|or|org)\.[a-z]{2}$"
 DAMPING, STEPS, STEPS_A_STAGE = 0.85, 15, 5
 
 
@@ -48,6 +51,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     links = pages.select(F.col("host").alias("source"), F.explode(F.array_distinct(
         F.transform(F.regexp_extract_all("html", F.lit(LINK), 1), lambda h: F.translate(h, UPPER, LOWER)))).alias("target"))
     above = pages.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("target")).distinct()
+    above = above.where(~F.col("target").rlike(OPEN_DOMAIN))
     both = above.union(above.select("target", "source"))
     return links.union(both).where("source != target and source != '' and target != ''").distinct()
 

@@ -136,11 +136,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced, and ``n_chars`` counted anew where there is such a column."""
-    others = tuple(c for c in docs.columns if c != "text")
-    clean = find_secrets(docs, "text", others, masked=True).withColumnRenamed("masked", "text")
+    others = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != "text"}  # names that clash with none inside
+    rows = docs.select("text", *[F.col(c).alias(name) for c, name in others.items()])
+    clean = find_secrets(rows, "text", tuple(others.values()), masked=True)
+    columns = {c: F.col(others[c]) if c != "text" else F.col("masked") for c in docs.columns}
     if "n_chars" in others:
-        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        counted = F.when(F.size("secrets") > 0, F.length("masked")).otherwise(columns["n_chars"])
+        columns["n_chars"] = counted.cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def mask(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:

@@ -40,6 +40,8 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 256 << 20
 #: Bytes of adjoining records that are read at once.
 READ_BYTES = 8 << 20
+#: Such ranges that one task reads.
+RANGES = 4
 RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -211,8 +213,9 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                     at += n
                 yield pd.DataFrame(out, columns=[c.split()[0] for c in RECORD.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    ranges = packages.mapInPandas(plan, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInPandas(read, RECORD)
+    ranges = stage(packages.mapInPandas(plan, "path string, start long, lengths array<long>"), "ranges")
+    tasks = max(1, -(-ranges.count() // RANGES))  # the table of ranges is small, so its own size would give one
+    return ranges.repartition(tasks, "path", "start").mapInPandas(read, RECORD)
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
