@@ -1,8 +1,9 @@
 """Toxicity of texts, by a recurrent network that reads overlapping windows of words.
 
-A word's inputs tell how often the word itself, and each of its first few
-characters, occur in toxic rather than clean labelled texts; so inflected and
-misspelt forms of a known word are recognised.  A bidirectional gated network with attention
+A word's inputs tell how often the word itself, and its first and last few
+characters, occur in toxic rather than clean labelled texts.  While the network
+learns, it is often shown a word by its last characters alone; so inflected,
+misspelt and disguised forms of a known word are recognised.  A bidirectional gated network with attention
 pooling (see ``gated_network``) scores every window, and a logistic model turns
 the scores of all windows into that of the text.
 
@@ -27,7 +28,10 @@ from kassaflow.llm.words import hash_texts, text_slices
 #: Labelled texts that the model is fitted on at most, and their length in characters at most.
 SAMPLE, SAMPLE_CHARS = 6_000, 50_000
 WINDOW, STRIDE, HIDDEN = 40, 20, 8
-PREFIXES = (4, 5, 6, 7, 8, 9)
+#: First bytes of a word that are inputs of their own, and last bytes, below zero.
+PARTS = (4, 6, 8, -4, -5, -7)
+#: The input that a word disguised at its start still has, and the share of words that the network learns from by it alone.
+FIRST, UNSEEN = 4, 0.3
 BUCKETS = 1 << 20
 #: Texts whose inputs are held at once while fitting.
 SLICE = 200
@@ -47,7 +51,7 @@ class Model(NamedTuple):
 
 def _buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of every word (words, inputs), and the first word of each text."""
-    hashes, _, _, bounds = hash_texts(texts, PARTED, PREFIXES)
+    hashes, _, _, bounds = hash_texts(texts, PARTED, PARTS)
     salt = np.arange(hashes.shape[1], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return ((hashes ^ salt) % np.uint64(BUCKETS)).astype(np.int32), bounds
 
@@ -97,7 +101,7 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> Model:
             seen[label, np.unique(buckets[bounds[j] : bounds[j + 1]])] += 1
     odds = _odds(seen[1], seen[0], rate)
     if len(y) < 10 or not 0 < y.sum() < len(y):
-        return Model(odds, net.new_weights(1 + len(PREFIXES), HIDDEN), np.array([0.0, 0.0, 0.0, np.log(rate / (1 - rate))]))
+        return Model(odds, net.new_weights(1 + len(PARTS), HIDDEN), np.array([0.0, 0.0, 0.0, np.log(rate / (1 - rate))]))
 
     def inputs(i: int, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         own = np.repeat(y[i : i + SLICE], np.diff(bounds))[:, None]
@@ -114,9 +118,17 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> Model:
         some = np.concatenate([first, rng.permutation(np.flatnonzero(label[of] == 0))[: len(label)]])
         windows.append((*_take(x, start[some], end[some]), label[of[some]]))
     x, on, label = (np.concatenate(w) for w in zip(*windows, strict=True))
+    hidden = rng.random(x.shape[:2]) < UNSEEN  # 0 is what an unknown word gives
+    x[hidden] *= np.arange(x.shape[2]) == FIRST
     network = net.train(x, on, label, np.where(label > 0, 0.5 / label.mean(), 1.0).astype(np.float32), HIDDEN)
-    features = [_read_windows(inputs(*part), part[2], network) for part in parts]
-    return Model(odds, network, _logistic(np.concatenate(features), y))
+    # each text as it is, and as if all its words were disguised
+    features = [[], []]
+    for part in parts:
+        x = inputs(*part)
+        features[0].append(_read_windows(x, part[2], network))
+        x *= np.arange(x.shape[1]) == FIRST
+        features[1].append(_read_windows(x, part[2], network))
+    return Model(odds, network, _logistic(np.concatenate(features[0] + features[1]), np.concatenate([y, y])))
 
 
 def _read_windows(inputs: np.ndarray, bounds: np.ndarray, network: net.Weights) -> np.ndarray:

@@ -48,28 +48,28 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-def _hash_chunk(b: np.ndarray, separator: np.ndarray, prefixes: tuple[int, ...], letters: np.ndarray) -> tuple[np.ndarray, ...]:
+def _hash_chunk(b: np.ndarray, separator: np.ndarray, parts: tuple[int, ...], letters: np.ndarray) -> tuple[np.ndarray, ...]:
     gap = np.ones(len(b) + 2, np.int8)
     gap[1:-1] = separator[b]
     edge = np.flatnonzero(np.diff(gap))
     starts, ends = edge[::2], edge[1::2]
     total = np.zeros(len(b) + 1, np.uint64)
     np.cumsum(letters[b] * _power_table(_BASE, len(b)), out=total[1:])
-    down = _power_table(_INVERSE, len(b))[starts]
-    cuts = [ends, *(np.minimum(starts + n, ends) for n in prefixes)]
-    hashes = [mix((total[cut] - total[starts]) * down) for cut in cuts]
-    return hashes[0] if not prefixes else np.stack(hashes, 1), starts, ends
+    down = _power_table(_INVERSE, len(b))
+    cuts = [(starts, ends), *((starts, np.minimum(starts + n, ends)) if n > 0 else (np.maximum(starts, ends + n), ends) for n in parts)]
+    hashes = [mix((total[to] - total[at]) * down[at]) for at, to in cuts]
+    return hashes[0] if not parts else np.stack(hashes, 1), starts, ends
 
 
-def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, prefixes: tuple[int, ...] = (),
+def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, parts: tuple[int, ...] = (),
                letters: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end byte of every word; works in chunks, so long texts stay cheap.
 
-    With ``prefixes``, a row of hashes per word: the word's own and those of its
-    first bytes, so many at a time.
+    With ``parts``, a row of hashes per word: the word's own and those of its first
+    bytes, so many at a time, or of its last ones for numbers below zero.
     """
     b = np.frombuffer(text, np.uint8)
-    parts, at = [], 0
+    found, at = [], 0
     while at < len(b):
         end = min(len(b), at + _CHUNK)
         if end < len(b):
@@ -78,12 +78,12 @@ def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, prefixes: tuple[i
                 end = min(len(b), end + _CHUNK)
                 cut = np.flatnonzero(separator[b[at:end]])
             end = at + int(cut[-1]) + 1 if len(cut) and end < len(b) else end
-        h, s, e = _hash_chunk(b[at:end], separator, prefixes, letters)
-        parts.append((h, s + at, e + at))
+        h, s, e = _hash_chunk(b[at:end], separator, parts, letters)
+        found.append((h, s + at, e + at))
         at = end
-    if not parts:
-        return np.zeros((0, 1 + len(prefixes)) if prefixes else 0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+    if not found:
+        return np.zeros((0, 1 + len(parts)) if parts else 0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return tuple(np.concatenate(p) for p in zip(*found, strict=True))
 
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = 1 << 19) -> Iterator[tuple[int, int, list[bytes]]]:
@@ -99,10 +99,10 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = 1 << 19) -> Iter
         yield first, len(texts), [x or b"" for x in texts[first:]]
 
 
-def hash_texts(texts: list[bytes], separator: np.ndarray = SEPARATOR, prefixes: tuple[int, ...] = (),
+def hash_texts(texts: list[bytes], separator: np.ndarray = SEPARATOR, parts: tuple[int, ...] = (),
                letters: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of several texts at once: hashes, starts and ends in the texts joined by one byte, and the first word of each text."""
-    h, s, e = hash_words(b"\n".join(texts), separator, prefixes, letters)
+    h, s, e = hash_words(b"\n".join(texts), separator, parts, letters)
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
     return h, s, e, np.searchsorted(s, begins)
 

@@ -97,6 +97,27 @@ def test_repeated_passages_are_whole(spark):
     assert {i: [(t[p.start : p.end], p.removed) for p in found[i]] for i, t in rows} == {i: [(passages[i % 20], i >= 20)] for i, _ in rows}
 
 
+def test_edited_passages_are_found(spark):
+    rng, rows = random.Random(5), []
+    for i in range(60):
+        words = some_text(rng, 50 + i % 12).split()
+        edited = list(words)
+        edited[rng.randrange(len(words))] = "changed"
+        rows += [(2 * i + j, f"{some_text(rng, 60)} {' '.join(p)} {some_text(rng, 60)}") for j, p in enumerate((words, edited))]
+    found = {r.doc_id: r.passages for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    both = [i for i in range(60) if 2 * i in found and 2 * i + 1 in found]
+    assert len(both) >= 54
+    assert all(not found[2 * i][0].removed and found[2 * i + 1][0].removed and found[2 * i][0].cluster == found[2 * i + 1][0].cluster for i in both)
+
+
+def test_short_and_own_repeats_are_no_shared_passages(spark):
+    rng = random.Random(8)
+    phrase, own = some_text(rng, 38), some_text(rng, 80)
+    rows = [(1, f"{some_text(rng, 50)} {phrase} {some_text(rng, 50)}"), (2, f"{some_text(rng, 50)} {phrase}"), (3, f"{own} {some_text(rng, 9)} {own}"), (3, None), (None, own)]
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, cluster int, id int")
+    assert repeated_passages.repeated_passages(docs).count() == repeated_passages.repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_leaks_with_edits(spark):
     rng = random.Random(4)
     items = [some_text(rng, 30) for _ in range(5)] + ["short", None]
@@ -127,6 +148,8 @@ def test_secrets_are_found_and_masked(spark):
     assert got == {0: [("assign", 2, 43), ("hex", 11, 43)], 1: [("access", 0, 20)], 2: [], 3: [], 4: []}
     masked = {r.doc_id: (r.text, r.n_chars) for r in secret_scan.mask_secrets(docs).collect()}
     assert masked[0] == ('é [secret]" end', 15) and masked[2] == (None, 3) and masked[4] == ("plain words", 5)
+    named = spark.createDataFrame([(7, "AKIA" + "Z9" * 8, "b", 1.5)], "secrets int, text string, masked string, _1 double")
+    assert tuple(secret_scan.mask_secrets(named).first()) == (7, "[secret]", "b", 1.5)
     learnt = automata.Automaton("".join(rng.choices("0123456789abcdef", k=32)) for _ in range(200))
     assert learnt.log_likelihood("9f" * 10) > learnt.log_likelihood("thereisnosecrethere.") + 12
 
@@ -164,6 +187,51 @@ def test_page_text_drops_the_site(spark):
     assert "We are open" not in got[3]
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "post no-comments", "article has-sidebar", "main-content layout-nav-main"])
+def test_names_of_frames_and_states_keep_the_article(name):
+    assert page_text.main_text(f"<body><div class='{name}'><p>Text</p></div><div class='site-footer'>f</div><ul class='main-nav'><li>m</ul>") == "Text"
+
+
+def test_links_stay_within_their_block():
+    page = '<p>One <a href="/x">two</a>, <span class="b">three</span><span class="share">noise</span> four.</p><p>Five'
+    assert page_text.main_text(page) == "One two, three\nfour.\nFive"
+
+
+def test_menu_without_a_telling_name_goes_through_the_tree(spark):
+    page = "<body><div class=a><div class=alpha><a href=/>Start</a> <a href=/b>Shop</a></div><div class=beta><p>Story {0} of {1}</p></div></div>"
+    rows = [(i, f"http://tree.org/{i}", page.format(i, i * i)) for i in range(9)] + [(20, "http://one.org/", page.format(1, 1))]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Story 3 of 9" and got[20] == "Start Shop\nStory 1 of 1"  # one page alone shows no site
+
+
+def test_distrust_stops_at_open_domains(spark):
+    rows = [(1, "http://bad.co.uk/x", ""), (2, "http://innocent.co.uk/", ""), (3, "http://a.bad.co.uk/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in host_trust.judge_pages(pages, (("bad.co.uk/x", "block"),)).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block"}
+
+
+def test_trust_equals_direct_ranks(spark):
+    rng, hosts = random.Random(3), [f"h{i}.org" for i in range(25)]
+    ties = {(a, b) for a in hosts for b in rng.sample(hosts, rng.randint(0, 3)) if a != b}
+    rows = [(i, f"http://{h}/{'ok' if i % 5 == 0 else 'no' if i % 5 == 1 else ''}", " ".join(f"<a href='http://{b}/'>" for a, b in ties if a == h)) for i, h in enumerate(hosts)]
+    rules = tuple((f"{h}/{w}", v) for h in hosts for w, v in (("ok", "allow"), ("no", "block")))
+
+    def ranks(seeds, ways):
+        score = {h: 1 / len(seeds) for h in seeds}
+        for _ in range(host_trust.STEPS):
+            new = {h: 0.15 / len(seeds) for h in seeds}
+            for a, b in ways:
+                new[b] = new.get(b, 0) + 0.85 * score.get(a, 0) / sum(x == a for x, _ in ways)
+            score = new
+        return score
+
+    trust, distrust = ranks(hosts[::5], ties), ranks(hosts[1::5], {(b, a) for a, b in ties})
+    for r in host_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect():
+        assert (r.trust or 0, r.distrust or 0) == pytest.approx((trust.get(r.host, 0), distrust.get(r.host, 0)))
+        assert r.verdict == ("allow", "block")[r.page_id % 5] if r.page_id % 5 < 2 else r.verdict == ("block" if distrust.get(r.host, 0) > trust.get(r.host, 0) else "allow")
+
+
 def test_url_rules_and_trust(spark):
     link = '<a href="http://bad.net/x">'
     rows = [(0, "http://WWW.example.com/en/1?q", ""), (1, "https://m.example.com/en/2", ""), (2, "http://bad.net/fr/1", ""), (3, "http://friend.org/1", link),
@@ -182,6 +250,16 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert sum(hit) / len(hit) > 0.85 and sum(r.predicted for r in rows if not r.toxic) <= 0.01 * len(rows)
 
 
+def test_disguised_toxic_words(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.learn(docs, labels)
+    rows = docs.join(labels.where(toxicity.held_out(labels["doc_id"])), "doc_id").select("text", "toxic").where("text is not null and toxic is not null").collect()
+    # made-up disguise: the first letter of every longer word is masked
+    found = toxicity.score_texts([re.sub(r"\b\w(?=\w{3})", "*", r.text).encode() for r in rows], model) >= 0.5
+    toxic = np.array([r.toxic for r in rows]) == 1
+    assert found[toxic].mean() > 0.4 and found[~toxic].mean() <= 0.02
+
+
 def test_pipeline_keeps_columns_and_empty_tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
