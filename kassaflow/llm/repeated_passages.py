@@ -39,8 +39,8 @@ LENGTH, SPREAD = 14, 12
 #: Words of a passage: 50, less those after a change close to its end.
 LEAST = 45
 SHINGLE = 5
-#: Keys that are sent to every executor, of 8 to 56 bytes each.
-MOST_KEYS = 500_000
+#: Document ids that are sent to every executor, of 8 bytes each, and shared shingles, of up to 56 bytes.
+MOST_KEYS, MOST_SHARED = 500_000, 50_000
 #: Words beside a run of paragraphs that may belong to its passage.
 MARGIN = 50
 #: Words inside a run where the comparison starts.
@@ -48,6 +48,7 @@ INSIDE = 10
 #: Surroundings that are sent to every executor, of ``4 * (INSIDE + MARGIN)`` bytes each.
 MOST_MARGINS = 50_000
 SPAN = ("start", "end", "removed", "first")
+ORIGIN = "struct<id: long, start: long>"
 #: Words to skip in either text where they differ, fewest first.
 SKIPS = ((1, 1), (0, 1), (1, 0), (2, 2), (0, 2), (2, 0), (1, 2), (2, 1))
 #: A place is a word's number and its place in code points, in the lower bits.
@@ -103,14 +104,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     some = _occurrences(docs)
     shared = stage(some.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("digest"), "shared")
-    found = stage(some.join(_sent_if_few(shared), "digest"), "found")
+    found = stage(some.join(_sent_if_few(shared, MOST_SHARED), "digest"), "found")
     place = F.struct("id", "start", "end")
     ends = found.groupBy("digest").agg(F.min(place).alias("one"), F.max(place).alias("last"))
-    found = found.join(_sent_if_few(stage(ends, "ends")), "digest").withColumn("removed", F.expr("id != one.id or start >= one.end"))
-    other = F.when(F.col("removed"), F.col("one")).otherwise(F.col("last"))
-    found = found.withColumns({"first": F.struct("one.id", "one.start"), "head": other, "tail": other})
+    found = found.join(_sent_if_few(stage(ends, "ends"), MOST_SHARED), "digest").withColumn("removed", F.expr("id != one.id or start >= one.end"))
+    other = F.when(F.col("removed"), F.col("one")).otherwise(F.col("last")).alias("other")
+    found = found.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "removed", other))).alias("spans"))
+    # what moved was slim; the rest follows from it
+    first = lambda x: F.when(x["removed"], F.struct(x["other"]["id"], x["other"]["start"])).otherwise(F.struct(F.col("id"), x["start"]))
+    found = found.withColumn("spans", F.transform("spans", lambda x: F.struct(
+        x["start"], x["end"], x["removed"], first(x).cast(ORIGIN).alias("first"), x["other"].alias("head"), x["other"].alias("tail"))))
     runs = stage(_joined(found, "head", "tail"), "runs")
-    whole = _joined(_followed(docs, runs)).where(F.expr(f"(end >> {POINT_BITS}) - (start >> {POINT_BITS}) >= {LEAST}"))
+    whole = _joined(_followed(docs, runs).groupBy("id").agg(F.sort_array(F.collect_set(F.struct(*SPAN))).alias("spans"))).where(F.expr(f"(end >> {POINT_BITS}) - (start >> {POINT_BITS}) >= {LEAST}"))
     passages = whole.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(*SPAN))).alias("all"))
     # what has an earlier occurrence goes, also if some of its paragraphs are the first of their kind
     inside = lambda p: F.exists("all", lambda q: q["removed"] & (q["start"] <= p["start"]) & (q["end"] >= p["end"]))
@@ -128,9 +133,8 @@ def _clustered(passages: DataFrame) -> DataFrame:
     return passages.join(connected(links), "node", "left").withColumn("cluster", F.coalesce("component", "node"))
 
 
-def _joined(spans: DataFrame, *ends: str) -> DataFrame:
-    """Per document, spans that overlap and share a verdict joined to one; of ``ends``, the first span's head and the last one's tail."""
-    grouped = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct(*SPAN, *ends))).alias("spans"))
+def _joined(grouped: DataFrame, *ends: str) -> DataFrame:
+    """Of each document's ``spans``, those that overlap and share a verdict joined to one; of ``ends``, the first span's head and the last one's tail."""
     last = lambda done: F.element_at(done, -1)
 
     def grown(done: F.Column, x: F.Column) -> F.Column:
@@ -210,7 +214,7 @@ def _followed(docs: DataFrame, runs: DataFrame) -> DataFrame:
                     (end if place % 2 else start)[i] = np.frombuffer(reach, np.int64)[n - 1]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(start), pa.array(end), batch.column("removed"), batch.column("first")], names=["id", *SPAN])
 
-    return pairs.select("id", *SPAN, "place", "near", "other_near", "reach").mapInArrow(grow, "id long, start long, end long, removed boolean, first struct<id: long, start: long>")
+    return pairs.select("id", *SPAN, "place", "near", "other_near", "reach").mapInArrow(grow, f"id long, start long, end long, removed boolean, first {ORIGIN}")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
