@@ -28,12 +28,15 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Characters of text in a chunk (a longer text is a chunk of its own).
 CHUNK_CHARS = 16_000_000
 #: Slices of the table of distinct words, and encoded words of one slice that are held at once.
 SLICES, MOST_HELD = 256, 2_000_000
+#: Texts of a chunk that are put together at once.
+ROWS = 500
 
 
 class WordEncoder:
@@ -144,30 +147,43 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     used = chunks.mapInPandas(deal, "of long, slice int, words binary")
     words = used.repartition("slice").sortWithinPartitions("slice").mapInPandas(encode, "of long, slice int, lengths binary, ids binary")
 
-    def place(chunk: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        ids, counts, codes, slices, _ = pickle.loads(chunk["data"].iloc[0])
-        codes, empty, table = _unpack(codes), np.zeros(0, "<u4"), table.sort_values("slice")
+    key_kind = to_arrow_type(docs.schema[id_col].dataType)
+
+    def place(chunk: pa.Table, table: pa.Table) -> pa.Table:
+        ids, counts, codes, slices, _ = pickle.loads(chunk["data"][0].as_py())
+        codes, empty, table = _unpack(codes), np.zeros(0, "<u4"), table.sort_by("slice")
         order = np.argsort(slices, kind="stable")
-        lengths = np.concatenate([empty, *map(_unpack, table["lengths"])]).astype(np.int64)
-        flat = np.concatenate([empty, *map(_unpack, table["ids"])])
+        lengths = np.concatenate([empty, *map(_unpack, table["lengths"].to_pylist())]).astype(np.int64)
+        flat = np.concatenate([empty, *map(_unpack, table["ids"].to_pylist())])
         named = [pieces[i] for i in flat.tolist()]
         ends = np.cumsum(lengths)
         decoded = np.empty(len(order), object)
         decoded[order] = [" ".join(named[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)]
         starts = np.empty(len(order), np.int64)
         starts[order], lengths[order] = ends - lengths, lengths.copy()
-        out, at = [], 0
+        del named
+        done, out, at = [], [], 0
+
+        def finish() -> None:
+            columns = [[row[i] for row in out] for i in range(4)]
+            kinds = (key_kind, pa.int64(), pa.binary(), pa.string())
+            done.append(pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=[id_col, "n_tokens", "ids", "decoded"]))
+            out.clear()
+
         for key, n in zip(ids, counts, strict=True):
+            if len(out) == ROWS:  # so that few texts are held twice
+                finish()
             mine = codes[at : at + n]
             size = lengths[mine]
             before = np.cumsum(size) - size
             place = np.repeat(starts[mine] - before, size) + np.arange(size.sum())
             out.append((key, int(size.sum()), flat[place].tobytes(), " ".join(decoded[mine[size > 0]])))
             at += n
-        return pd.DataFrame(out, columns=[id_col, "n_tokens", "ids", "decoded"])
+        finish()
+        return pa.concat_tables(done)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return chunks.groupBy("chunk").cogroup(words.groupBy("of")).applyInPandas(
+    return chunks.groupBy("chunk").cogroup(words.groupBy("of")).applyInArrow(
         place, f"`{id_col}` {kind}, n_tokens long, ids binary, decoded string")
 
 
