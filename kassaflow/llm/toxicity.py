@@ -13,6 +13,7 @@ are scored by themselves, so repeated rows get equal scores.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -163,8 +164,18 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit on at most ``SAMPLE`` labelled rows, the first by hash of the id, that are not held out."""
     some = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE)
-    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(some), "doc_id").toArrow().sort_by("doc_id")
-    return fit([t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()], rows["toxic"].to_numpy())
+    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(some), "doc_id")
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if held:
+            table = pa.Table.from_batches(held).sort_by("doc_id")
+            model = fit(table["text"].cast(pa.binary()).to_pylist(), table["toxic"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))], pa.binary())], names=["model"])
+
+    # the sample is bounded, and a task gives its memory back
+    found = rows.repartition(1).mapInArrow(fit_all, "model binary").collect()
+    return Model(*pickle.loads(found[0].model)) if found else fit([], np.zeros(0))
 
 
 def held_out(doc_id) -> F.Column:
