@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Characters of text in a chunk (a longer text is a chunk of its own).
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 12_000_000
 #: Slices of the table of distinct words, and encoded words of one slice that are held at once.
 SLICES, MOST_HELD = 256, 2_000_000
 #: Texts of a chunk that are put together at once.

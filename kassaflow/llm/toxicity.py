@@ -35,7 +35,7 @@ PARTS = (4, 6, 8, -4, -5, -7)
 FIRST, UNSEEN = 4, 0.3
 BUCKETS = 1 << 20
 #: Texts whose inputs are held at once while fitting.
-SLICE = 200
+SLICE = 50
 #: A run of characters counts as so many texts of the usual rate, besides those it occurs in.
 PRIOR = 3.0
 #: Words are letters, digits and apostrophes; other ASCII characters part them.
@@ -146,7 +146,7 @@ def _take(inputs: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
     return padded[np.where(on, at, 0)], on
 
 
-def _logits(projected: np.ndarray, start: np.ndarray, end: np.ndarray, network: net.Weights, size: int = 2048) -> np.ndarray:
+def _logits(projected: np.ndarray, start: np.ndarray, end: np.ndarray, network: net.Weights, size: int = 1024) -> np.ndarray:
     parts = []
     for i in range(0, len(start), size):
         x, on = _take(projected, start[i : i + size], end[i : i + size])
@@ -191,7 +191,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, texts in text_slices(batch, text_col, 1 << 20):
+            for first, end, texts in text_slices(batch, text_col, 1 << 18):
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score_texts(texts, model))], names=[*columns, "toxicity"])
 
