@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassaflow.llm.memory import thrifty
 from kassaflow.llm.words import mix, text_slices
 
 Q, EDITS, SHORTEST = 12, 0.05, 40
@@ -221,7 +222,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                             out.append((ids[first + n], items.ids[i], a, a + len(text[start:end].decode("utf-8", "ignore")), edits))
                 yield pa.RecordBatch.from_arrays([pa.array([o[j] for o in out], k) for j, k in enumerate(kinds.values())], names=list(kinds))
 
-        return docs.mapInArrow(run, ", ".join(f"{c} long" for c in kinds))
+        return docs.mapInArrow(thrifty(run), ", ".join(f"{c} long" for c in kinds))
 
     return reduce(DataFrame.union, map(compare, _blocks(benchmark.select(F.col("item_id").cast("long"), "text"))))
 
@@ -230,7 +231,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTES
     """The rows of ``docs`` whose text holds no benchmark passage of at least ``shortest`` characters."""
     schema = docs.schema
     for items in _blocks(benchmark.select(F.col("item_id").cast("long"), "text"), shortest):
-        docs = docs.mapInArrow(_dropper(items), schema)
+        docs = docs.mapInArrow(thrifty(_dropper(items)), schema)
     return docs
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.automata import Automaton
+from kassaflow.llm.memory import thrifty
 from kassaflow.sinks.stage import stage
 
 KINDS = ("assign", "access", "hex", "format")
@@ -89,7 +90,7 @@ def fit_formats(examples: dict[str, list[str]]) -> dict[str, tuple[Automaton, fl
 
 def learn_formats(docs: DataFrame, text_col: str = "text") -> dict[str, tuple[Automaton, float]]:
     """Formats of the labelled credentials of ``docs``, each from at most ``SAMPLE`` of them in hash order."""
-    found = stage(docs.select(F.col(text_col).alias("text")).mapInPandas(_labelled, "kind string, value string").distinct(), "labelled")
+    found = stage(docs.select(F.col(text_col).alias("text")).mapInPandas(thrifty(_labelled), "kind string, value string").distinct(), "labelled")
     return fit_formats({
         kind: [r.value for r in found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(SAMPLE).collect()]
         for kind in (*KINDS[:3], "ordinary")})
@@ -131,7 +132,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
                     clean.append(mask(text, found))
             yield batch.assign(secrets=spans, **({"masked": clean} if masked else {}))
 
-    return docs.select(*keep, F.col(text_col).alias("_text")).mapInPandas(scan, schema)
+    return docs.select(*keep, F.col(text_col).alias("_text")).mapInPandas(thrifty(scan), schema)
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer, pre_tokenizers
 
+from kassaflow.llm.memory import give_back, thrifty
+
 #: Characters of text in a chunk (a longer text is a chunk of its own).
 CHUNK_CHARS = 12_000_000
 #: Slices of the table of distinct words, and encoded words of one slice that are held at once.
@@ -109,7 +111,7 @@ def _chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         if ids:
             yield pack(number, ids, counts, codes, seen)
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(split, "chunk long, data binary")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(thrifty(split), "chunk long, data binary")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,12 +146,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
                 ids.append(_pack([i for f in found for i in f]))
             yield pd.DataFrame({"of": batch["of"], "slice": batch["slice"], "lengths": lengths, "ids": ids})
 
-    used = chunks.mapInPandas(deal, "of long, slice int, words binary")
-    words = used.repartition("slice").sortWithinPartitions("slice").mapInPandas(encode, "of long, slice int, lengths binary, ids binary")
+    used = chunks.mapInPandas(thrifty(deal), "of long, slice int, words binary")
+    words = used.repartition("slice").sortWithinPartitions("slice").mapInPandas(thrifty(encode), "of long, slice int, lengths binary, ids binary")
 
     key_kind = to_arrow_type(docs.schema[id_col].dataType)
 
     def place(chunk: pa.Table, table: pa.Table) -> pa.Table:
+        give_back()  # what the chunk before needed
         ids, counts, codes, slices, _ = pickle.loads(chunk["data"][0].as_py())
         codes, empty, table = _unpack(codes), np.zeros(0, "<u4"), table.sort_by("slice")
         order = np.argsort(slices, kind="stable")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kassaflow.llm import gated_network as net
+from kassaflow.llm.memory import thrifty
 from kassaflow.llm.words import hash_texts, text_slices
 
 #: Labelled texts that the model is fitted on at most, and their length in characters at most.
@@ -174,7 +175,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))], pa.binary())], names=["model"])
 
     # the sample is bounded, and a task gives its memory back
-    found = rows.repartition(1).mapInArrow(fit_all, "model binary").collect()
+    found = rows.repartition(1).mapInArrow(thrifty(fit_all), "model binary").collect()
     return Model(*pickle.loads(found[0].model)) if found else fit([], np.zeros(0))
 
 
@@ -195,7 +196,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score_texts(texts, model))], names=[*columns, "toxicity"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(thrifty(run), schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _CHUNK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -88,15 +89,13 @@ def hash_words(text: bytes, separator: np.ndarray = SEPARATOR, parts: tuple[int,
 
 def text_slices(batch: pa.RecordBatch, column: str, size: int = 1 << 19) -> Iterator[tuple[int, int, list[bytes]]]:
     """(first row, end row, texts as bytes) for runs of rows of about ``size`` bytes; null texts are empty."""
-    texts = batch.column(column).cast(pa.binary()).to_pylist()
-    first, held = 0, 0
-    for i, t in enumerate(texts):
-        held += len(t or b"")
-        if held >= size:
-            yield first, i + 1, [x or b"" for x in texts[first : i + 1]]
-            first, held = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts), [x or b"" for x in texts[first:]]
+    texts, first = batch.column(column).cast(pa.binary()), 0
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    while first < len(texts):
+        held = int(ends[first - 1]) if first else 0
+        end = min(len(texts), int(np.searchsorted(ends, held + size)) + 1)
+        yield first, end, [x or b"" for x in texts.slice(first, end - first).to_pylist()]
+        first = end
 
 
 def hash_texts(texts: list[bytes], separator: np.ndarray = SEPARATOR, parts: tuple[int, ...] = (),
