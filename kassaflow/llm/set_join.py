@@ -25,18 +25,19 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassaflow.llm.components import connected
+from kassaflow.llm.memory import thrifty
 from kassaflow.llm.sorted_runs import shared_runs
 from kassaflow.llm.words import hash_texts, overlap, shingle_set, shingles, text_slices
 from kassaflow.sinks.stage import stage
 
 #: Slots of the table that counts shingles, and the rows it travels in.
-SLOT_BITS, PARTS = 22, 64
+SLOT_BITS, PARTS = 22, 256
+SLOTS_HELD = (1 << SLOT_BITS) // PARTS
 #: Members of a group, and queries that one task compares with it.
 GROUP, QUERIES = 64, 512
 CELLS = 256
@@ -67,14 +68,26 @@ def shingle_ranks(docs: DataFrame, size: int) -> np.ndarray:
             rows = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(total, PARTS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(rows, pa.binary())], names=["part", "counts"])
 
-    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        width = (1 << SLOT_BITS) // PARTS
-        total = sum(np.frombuffer(pa.decompress(c, width * 4, "zstd", asbytes=True), np.uint32).astype(np.float64) for c in rows["counts"])
-        return pd.DataFrame({"part": [key[0]], "ranks": [np.minimum(255, 8 * np.log2(total + 1)).astype(np.uint8).tobytes()]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, total = None, np.zeros(0)
 
-    parts = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, ranks binary").collect()
-    held = {r.part: r.ranks for r in parts}
-    return np.frombuffer(b"".join(held.get(i, bytes((1 << SLOT_BITS) // PARTS)) for i in range(PARTS)), np.uint8)
+        def ranks() -> pa.RecordBatch:
+            rank = np.minimum(255, 8 * np.log2(total + 1)).astype(np.uint8)
+            return pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([rank.tobytes()], pa.binary())], names=["part", "ranks"])
+
+        for batch in batches:  # sorted, so one part is held at a time, however many tasks counted
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                if part != at:
+                    if at is not None:
+                        yield ranks()
+                    at, total = part, np.zeros(SLOTS_HELD)
+                total += np.frombuffer(pa.decompress(counts, SLOTS_HELD * 4, "zstd", asbytes=True), np.uint32)
+        if at is not None:
+            yield ranks()
+
+    counts = docs.select("text").mapInArrow(thrifty(count), "part int, counts binary").repartition("part").sortWithinPartitions("part")
+    held = {r.part: r.ranks for r in counts.mapInArrow(thrifty(add), "part int, ranks binary").collect()}  # 4 MB, whatever the input
+    return np.frombuffer(b"".join(held.get(i, bytes(SLOTS_HELD)) for i in range(PARTS)), np.uint8)
 
 
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -96,7 +109,7 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 [batch.column("id"), batch.column("mark"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
                  pa.array(prefix, pa.list_(pa.int64())), pa.array(cells, pa.binary())], names=["id", "mark", "n", "digest", "prefix", "cells"])
 
-    return docs.mapInArrow(run, "id long, mark long, n long, digest binary, prefix array<long>, cells binary")
+    return docs.mapInArrow(thrifty(run), "id long, mark long, n long, digest binary, prefix array<long>, cells binary")
 
 
 def _shared(rare: DataFrame) -> DataFrame:
@@ -107,7 +120,7 @@ def _shared(rare: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (t, key, n, leader, m)], names=["t", "id", "n", "leader", "m"])
 
     rows = rare.repartition("t").sortWithinPartitions("t", F.desc("copies"), "id")
-    return rows.select("t", "id", "n").mapInArrow(run, "t long, id long, n long, leader long, m long")
+    return rows.select("t", "id", "n").mapInArrow(thrifty(run), "t long, id long, n long, leader long, m long")
 
 
 def _dealt(members: DataFrame, queries: DataFrame, values: DataFrame) -> DataFrame:
@@ -143,7 +156,7 @@ def could_link(cells: DataFrame, members: DataFrame, queries: DataFrame, percent
                 keep.append(bool((fits & (names != label)).any()))
             yield batch.select(["g", "id", "label"]).filter(pa.array(keep, pa.bool_()))
 
-    return rows.mapInArrow(run, "g long, id long, label long")
+    return rows.mapInArrow(thrifty(run), "g long, id long, label long")
 
 
 def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size: int, percent: int) -> DataFrame:
@@ -179,7 +192,7 @@ def open_groups(texts: DataFrame, members: DataFrame, queries: DataFrame, size:
                             linked.add(theirs)
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return rows.mapInArrow(run, "a long, b long")
+    return rows.mapInArrow(thrifty(run), "a long, b long")
 
 
 def link_texts(docs: DataFrame, size: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
