@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kassaflow.operators import Rule, apply_rules, forward_fill, lookup, position_in_group, run_numbers
+from kassaflow.sources.tables import without_copies
 
 from compare import assert_same_rows
 
@@ -49,6 +50,16 @@ def test_run_numbers_equal_global_change_count(spark):
     assert_same_rows(got.select("f", "seg", "store", "id").collect(), expected)
 
 
+def test_only_files_with_copies_are_shuffled(spark):
+    rows = [(f, n, f"{f}{n}") for f in ("a", "b", None) for n in (1, 2, None)]
+    df = spark.createDataFrame(rows, "f string, n int, v string")
+    once = without_copies(df, ["f", "n"])
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(once.collect(), rows)
+    again = df.union(df.where("f = 'b'")).union(df.where("f is null"))
+    assert_same_rows(without_copies(again, ["f", "n"]).collect(), rows)
+
+
 def test_forward_fill_equals_window(spark):
     rnd = random.Random(5)
     rows = []
