@@ -8,7 +8,7 @@ from kassaflow.operators.lookup import (
     latest_by_key,
     lookup,
 )
-from kassaflow.operators.ranking import group_parts, in_order, ordered_prefix_offsets, position_in_group, run_numbers, with_parts
+from kassaflow.operators.ranking import group_parts, in_order, number_in_files, ordered_prefix_offsets, position_in_group, run_numbers, with_parts
 from kassaflow.operators.reshape import (
     align_to_columns,
     date_range_days,
@@ -28,6 +28,7 @@ __all__ = [
     "forward_fill",
     "group_parts",
     "in_order",
+    "number_in_files",
     "latest_by_key",
     "lookup",
     "ordered_prefix_offsets",

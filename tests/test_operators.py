@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kassaflow.operators import Rule, apply_rules, forward_fill, lookup, position_in_group, run_numbers
+from kassaflow.operators import Rule, apply_rules, forward_fill, lookup, number_in_files, position_in_group, run_numbers
 from kassaflow.sources.tables import without_copies
 
 from compare import assert_same_rows
@@ -50,6 +50,24 @@ def test_run_numbers_equal_global_change_count(spark):
     assert_same_rows(got.select("f", "seg", "store", "id").collect(), expected)
 
 
+def test_number_in_files_shuffles_rows_once(spark):
+    rnd = random.Random(11)
+    rows = [(f"f{rnd.randint(0, 4)}", rnd.randint(0, 1), rnd.choice("ABCD"), i, rnd.random() < 0.6) for i in range(600)]
+    df = spark.createDataFrame(rows, "f string, seg int, store string, n int, counted boolean")
+    got = number_in_files(df.repartition(5), "f", ["seg", "store"], "store", [F.col("n")], F.col("counted"))
+    expected, file, run, value, group, position = [], None, 0, None, None, 0
+    for f, seg, store, n, counted in sorted(rows):
+        run, value = (run, value) if f == file else (0, None)
+        position = position + 1 if group == (f, seg, store) else 0
+        file, group = f, (f, seg, store)
+        if counted and store != value:
+            run, value = run + 1, store
+        expected.append((f, seg, store, n, position, run))
+    assert_same_rows(got.select("f", "seg", "store", "n", "position", "run").collect(), expected)
+    plan = number_in_files(df, "f", ["seg", "store"], "store", [F.col("n")], F.col("counted"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_only_files_with_copies_are_shuffled(spark):
     rows = [(f, n, f"{f}{n}") for f in ("a", "b", None) for n in (1, 2, None)]
     df = spark.createDataFrame(rows, "f string, n int, v string")
