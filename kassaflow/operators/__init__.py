@@ -15,7 +15,7 @@ from kassaflow.operators.reshape import (
     pivot_with_totals,
     wide_to_long,
 )
-from kassaflow.operators.rules import Rule, apply_rules
+from kassaflow.operators.rules import Rule, apply_rules, computed_once
 
 __all__ = [
     "Rule",
@@ -23,6 +23,7 @@ __all__ = [
     "apply_rules",
     "checked_broadcast",
     "complete_pairs",
+    "computed_once",
     "date_range_days",
     "earliest_by_key",
     "forward_fill",

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kassaflow.operators import Rule, apply_rules, forward_fill, lookup, number_in_files, position_in_group, run_numbers
+from kassaflow.plans.onsite import patch_lines
 from kassaflow.sources.tables import without_copies
 
 from compare import assert_same_rows
@@ -113,3 +114,15 @@ def test_lookup_last_row_wins_and_null_keys(spark):
     assert plain == {"a": None, "b": "bee", None: None, "zz": None}
     safe = {r.k: r.v for r in lookup(fact, dim, {"k": "k"}, {"v": "v"}, null_safe=True).collect()}
     assert safe[None] == "nullkey2"
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filter_after_rules_does_not_repeat_them(spark):
+    lines = spark.range(6).select(F.when(F.col("id") != 2, F.concat(F.lit("g"), "id")).alias("g"))
+    rules = [Rule("moved", F.col("g") == "g1", set={"g": "elsewhere"}), Rule("dropped", F.col("g") == "g3", drop=True)]
+    got = patch_lines(lines, rules).where(F.col("g").isNotNull())
+    assert _plan(got).count("elsewhere") == 1
+    assert sorted(r.g for r in got.collect()) == ["elsewhere", "g0", "g4", "g5"]
