@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kassaflow.operators import Rule, apply_rules, forward_fill, lookup, number_in_files, position_in_group, run_numbers
+from kassaflow.operators import Rule, apply_rules, forward_fill, lookup, number_in_files, pivot_with_totals, position_in_group, run_numbers
 from kassaflow.plans.onsite import patch_lines
 from kassaflow.sources.tables import without_copies
 
@@ -126,3 +126,11 @@ def test_filter_after_rules_does_not_repeat_them(spark):
     got = patch_lines(lines, rules).where(F.col("g").isNotNull())
     assert _plan(got).count("elsewhere") == 1
     assert sorted(r.g for r in got.collect()) == ["elsewhere", "g0", "g4", "g5"]
+
+
+def test_pivot_reads_facts_once(spark):
+    facts = spark.range(8).select((F.col("id") % 2).cast("string").alias("l"), F.when(F.col("id") > 1, "Total").alias("day"), F.lit("a").alias("kind"), F.lit(1.5).alias("x"))
+    got = pivot_with_totals(facts, ["l", "day"], ["l"], "day", "kind", ["a", "b"], "x")
+    assert _plan(got).count("Range (") == 1
+    # a label that reads like the Total row's stays a row of its own
+    assert_same_rows(got.collect(), [(l, day, x, 0.0, x) for l in "01" for day, x in ((None, 1.5), ("Total", 4.5), ("Total", 6.0))])
