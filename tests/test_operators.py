@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kassaflow.operators import Rule, apply_rules, forward_fill, lookup, number_in_files, pivot_with_totals, position_in_group, run_numbers
-from kassaflow.plans.onsite import patch_lines
+from kassaflow.plans.onsite import patch_lines, placed_lines
+from kassaflow.session import tasks_for
 from kassaflow.sources.tables import without_copies
 
 from compare import assert_same_rows
@@ -134,3 +135,12 @@ def test_pivot_reads_facts_once(spark):
     assert _plan(got).count("Range (") == 1
     # a label that reads like the Total row's stays a row of its own
     assert_same_rows(got.collect(), [(l, day, x, 0.0, x) for l in "01" for day, x in ((None, 1.5), ("Total", 4.5), ("Total", 6.0))])
+
+
+def test_lines_of_a_task_do_not_grow_with_the_extract(spark):
+    lines = spark.range(900).selectExpr(
+        "concat('f', id % 300) source_file", "int(id) line_no", "timestamp'2024-01-01' file_received_at", "'s' store", "date'2024-01-01' sale_date",
+        "false split_month", "'Sushi' operating_department", "'c' customer_code_name", "'l' location_ns", "1L sales_item_id")
+    placed = placed_lines(lines, [], tasks_for(lines, 50))
+    held = placed.groupBy(F.spark_partition_id()).count().select(F.max("count")).first()[0]
+    assert placed.count() == 900 and held < 150  # 225 and more with the session's four parts
