@@ -144,3 +144,10 @@ def test_lines_of_a_task_do_not_grow_with_the_extract(spark):
     placed = placed_lines(lines, [], tasks_for(lines, 50))
     held = placed.groupBy(F.spark_partition_id()).count().select(F.max("count")).first()[0]
     assert placed.count() == 900 and held < 150  # 225 and more with the session's four parts
+
+
+def test_copies_are_counted_by_more_tasks_in_a_larger_extract(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr("kassaflow.sources.tables.tasks_for", lambda lines: asked.append(tasks_for(lines, 50)) or asked[-1])
+    lines = spark.range(900).selectExpr("concat('f', id % 3) f", "id div 3 n")
+    assert without_copies(lines.union(lines.where("f = 'f1'")), ["f", "n"]).count() == 900 and asked == [24]
