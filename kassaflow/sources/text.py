@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassaflow.sinks.stage import stage
+
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
@@ -46,7 +48,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str, skip_lines: int = 0
     headers, a handful for one kind of export, come to the Spark driver.
     """
     lines = _lines(spark, path)
-    heads = file_headers(lines, skip_lines, sep)
+    heads = stage(file_headers(lines, skip_lines, sep), "headers")  # all files are read for them, so once
     kinds = [r[0] for r in heads.groupBy("_names").agg(F.min("_file").alias("_first")).orderBy("_first").select("_names").collect()]
     if not kinds:
         raise ValueError(f"no header line after {skip_lines} preamble lines in {path}")
