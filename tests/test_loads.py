@@ -39,6 +39,15 @@ def test_report_in_two_parts_loads_whole_and_once(spark, tmp_path):
     assert sorted(map(tuple, loaded_files(spark, work).collect())) == [("a", 4), ("b", 4)]
 
 
+def test_batch_saves_only_the_keys_it_adds(spark, tmp_path):
+    lines = spark.createDataFrame([("a", i) for i in range(4)], "source_file string, line_no int")
+    lines.write.parquet(f"{tmp_path}/landing")
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    run_file_stream(spark, f"{tmp_path}/landing", lines.schema, lambda new, batch: new, ["source_file", "line_no"], f"{tmp_path}/work")
+    assert list(tmp_path.glob("work/checkpoint/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == provider
+
+
 def test_batch_after_a_failure_adds_nothing(spark, tmp_path):
     lines = spark.createDataFrame([("a", i) for i in range(4)], "source_file string, line_no int")
     write = batch_writer(lambda new, batch: new, "source_file", str(tmp_path))
